@@ -21,7 +21,7 @@ grows with the number of live keys, not with the length of the history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgledger.functions.time import utc_timestamp, version_id
@@ -31,11 +31,19 @@ _UPD = "_updated_at"
 
 
 def staged_run(rows: DataFrame, key: str = "id", modified: str = "modified") -> DataFrame:
-    """Distinct rows of one run with ``_updated_at``; NULL where no version may open."""
-    distinct = rows.where(F.col(key).isNotNull()).distinct()
-    copies = F.count(F.lit(1)).over(Window.partitionBy(key))
+    """Distinct rows of one run with ``_updated_at``; NULL where no version may open.
+
+    One shuffle by key gathers a key's distinct rows (normally one; a few copies at
+    most), which also leaves the result partitioned for the join with open versions.
+    """
+    payload = [c for c in rows.columns if c != key]
+    grouped = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.collect_set(F.struct(*[F.col(c) for c in payload])).alias("_rows")
+    )
+    exploded = grouped.select(key, F.size("_rows").alias("_copies"), F.explode("_rows").alias("_row"))
+    staged = exploded.select(key, *[F.col("_row")[c].alias(c) for c in payload], "_copies")
     parsed = utc_timestamp(modified, safe=True)
-    return distinct.withColumn(_UPD, F.when(copies == 1, parsed))
+    return staged.withColumn(_UPD, F.when(F.col("_copies") == 1, parsed)).drop("_copies").select(*rows.columns, _UPD)
 
 
 def _versioned(staged: DataFrame, key: str) -> DataFrame:

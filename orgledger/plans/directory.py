@@ -54,8 +54,8 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
-    def current(self, name: str) -> DataFrame:
-        return current_extract(self.table(name))
+    def current(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        return current_extract(self.table(name), columns)
 
     def roles(self) -> DataFrame:
         return role_codes_checked(self.table("role_codes"))
@@ -149,15 +149,23 @@ def memberships(teams: DataFrame, areas: DataFrame, persons: DataFrame, roles: D
     return memberships_with_ids(teams, areas, persons, roles).select(*MEMBERSHIP_COLUMNS)
 
 
+TEAM_COLUMNS = ["id", "name", "status", "team_type", "area_id", "members"]
+AREA_COLUMNS = ["id", "name", "status", "area_type", "members"]
+PERSON_COLUMNS = ["id", "person_key", "name", "start_date", "resource_type"]
+
+
 def current_memberships(src: Sources, with_ids: bool = False) -> DataFrame:
-    teams, areas, persons = src.current("team_extract"), src.current("area_extract"), src.current("person_extract")
+    teams = src.current("team_extract", TEAM_COLUMNS)
+    areas = src.current("area_extract", AREA_COLUMNS)
+    persons = src.current("person_extract", PERSON_COLUMNS)
     if with_ids:
         return memberships_with_ids(teams, areas, persons, src.roles())
     return memberships(teams, areas, persons, src.roles())
 
 
 def current_directory(src: Sources) -> DataFrame:
-    return team_directory(src.current("team_extract"), src.current("area_extract"))
+    teams = src.current("team_extract", ["id", "name", "status", "team_type", "area_id"])
+    return team_directory(teams, src.current("area_extract", ["id", "name", "status"]))
 
 
 def build_team_directory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,14 +178,14 @@ def build_memberships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_team_member_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every current team's member list, one row per listed entry (all statuses)."""
-    teams = Sources(spark, source_dir).current("team_extract")
+    teams = Sources(spark, source_dir).current("team_extract", ["id", "members"])
     entries = member_entries(teams.select(F.col("id").alias("team_id"), "members"), keep=["team_id"])
     return entries.select("team_id", "pos", "person_key", "role_code", "role_code2", "n_roles")
 
 
 def build_area_member_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every current area's member list, one row per listed entry (all statuses)."""
-    areas = Sources(spark, source_dir).current("area_extract")
+    areas = Sources(spark, source_dir).current("area_extract", ["id", "members"])
     entries = member_entries(areas.select(F.col("id").alias("area_id"), "members"), keep=["area_id"])
     return entries.select("area_id", "pos", "person_key", "role_code", "role_code2", "n_roles")
 

@@ -104,9 +104,9 @@ def run_summary(extract: DataFrame, source: str, key: str = "id", run_col: str =
 def build_dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return dangling_references(
-        src.current("team_extract"),
-        src.current("area_extract"),
-        src.current("person_extract"),
+        src.current("team_extract", ["id", "area_id", "members"]),
+        src.current("area_extract", ["id"]),
+        src.current("person_extract", ["id", "person_key"]),
         src.table("compliance_docs"),
         src.table("processing_activities"),
         src.table("doc_activity_links"),
@@ -115,7 +115,7 @@ def build_dangling_references(spark: SparkSession, source_dir: str) -> DataFrame
 
 def build_hr_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return hr_conflicts(src.table("hr_records"), src.current("person_extract"))
+    return hr_conflicts(src.table("hr_records"), src.current("person_extract", ["id", "person_key"]))
 
 
 def build_extract_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -187,7 +187,7 @@ def build_area_role_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_person_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return person_tenure(Sources(spark, source_dir).current("person_extract"))
+    return person_tenure(Sources(spark, source_dir).current("person_extract", ["id", "person_key", "start_date"]))
 
 
 def build_persons_in_several_teams(spark: SparkSession, source_dir: str) -> DataFrame:

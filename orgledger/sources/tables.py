@@ -85,9 +85,18 @@ def latest_run(df: DataFrame, run_col: str = RUN_COL) -> Column:
     return df.select(F.max(run_col)).scalar()
 
 
-def current_extract(df: DataFrame, run_col: str = RUN_COL) -> DataFrame:
-    """Rows of the latest run, identical rows once."""
-    return distinct_rows(df.where(F.col(run_col) == latest_run(df, run_col)))
+def current_extract(df: DataFrame, columns: list[str] | None = None, run_col: str = RUN_COL, key: str = "id") -> DataFrame:
+    """Rows of the latest run, identical rows once.
+
+    With ``columns`` only those (plus the key) are kept before de-duplicating, so the
+    shuffle carries what the report reads rather than every delivered column.  Rows of
+    one run that share a key are copies, so this equals de-duplicating whole rows.
+    """
+    latest = df.where(F.col(run_col) == latest_run(df, run_col))
+    if columns is not None:
+        keep = [key] + [c for c in columns if c != key]
+        latest = latest.select(*keep)
+    return distinct_rows(latest)
 
 
 def extract_run(df: DataFrame, run_time, run_col: str = RUN_COL) -> DataFrame:
