@@ -67,24 +67,25 @@ def _ordered(df: DataFrame, leading: list[str]) -> DataFrame:
     return df.select(*[c for c in leading if c in df.columns], *rest, *VERSION_COLS)
 
 
-def apply_run(
-    history: DataFrame,
+def apply_run_parts(
+    open_versions: DataFrame,
+    known_ids: DataFrame,
     rows: DataFrame,
     run_time: Column,
     key: str = "id",
     modified: str = "modified",
-) -> tuple[DataFrame, DataFrame]:
-    """Apply one complete run; returns (new history, changes).
-
-    ``changes`` has ``key, version_id, action, valid_from, valid_to`` with action
-    ``insert`` (a version opened), ``close`` (replaced by a newer modification time) or
-    ``delete`` (closed at ``run_time`` because the key left the extract).
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply one complete run to the open versions; returns (open, newly closed, changes).
+
+    ``known_ids`` holds the ``version_id`` of every stored version (open and closed), so
+    a version is never opened twice.  Closed versions never change again, which is why
+    only the open ones take part.  ``changes`` has ``key, version_id, action,
+    valid_from, valid_to`` with action ``insert`` (a version opened), ``close``
+    (replaced by a newer modification time) or ``delete`` (closed at ``run_time``
+    because the key left the extract).
     """
     staged = staged_run(rows, key, modified)
-    open_ = history.where(F.col("valid_to").isNull())
-    closed = history.where(F.col("valid_to").isNotNull())
-
-    current = open_.select(
+    current = open_versions.select(
         key, F.col("version_id").alias("_open_vid"), F.col("valid_from").alias("_open_from")
     )
     presence = staged.select(key, _UPD).distinct().withColumn("_present", F.lit(True))
@@ -102,21 +103,14 @@ def apply_run(
     )
     opening = pairs.where(is_update | is_new).select(key, _UPD)
     inserted = _versioned(staged.join(opening, [key, _UPD], "inner"), key)
-    inserted = inserted.join(history.select("version_id"), "version_id", "left_anti")
+    inserted = inserted.join(known_ids.select("version_id"), "version_id", "left_anti")
 
     ended = closes.select("version_id", F.col("valid_to").alias("_ended"))
-    open_after = (
-        open_.join(ended, "version_id", "left")
-        .withColumn("valid_to", F.coalesce(F.col("valid_to"), F.col("_ended")))
-        .drop("_ended")
-    )
-    leading = [c for c in rows.columns]
-    new_history = _ordered(
-        closed.unionByName(open_after, allowMissingColumns=True).unionByName(
-            inserted, allowMissingColumns=True
-        ),
-        leading,
-    )
+    marked = open_versions.join(ended, "version_id", "left")
+    still_open = marked.where(F.col("_ended").isNull()).drop("_ended")
+    newly_closed = marked.where(F.col("_ended").isNotNull()).withColumn("valid_to", F.col("_ended")).drop("_ended")
+    leading = list(rows.columns)
+    new_open = _ordered(still_open.unionByName(inserted, allowMissingColumns=True), leading)
     changes = closes.unionByName(
         inserted.select(
             key,
@@ -126,7 +120,22 @@ def apply_run(
             F.lit(None).cast("timestamp").alias("valid_to"),
         )
     )
-    return new_history, changes
+    return new_open, _ordered(newly_closed, [c for c in leading if c in newly_closed.columns]), changes
+
+
+def apply_run(
+    history: DataFrame,
+    rows: DataFrame,
+    run_time: Column,
+    key: str = "id",
+    modified: str = "modified",
+) -> tuple[DataFrame, DataFrame]:
+    """Apply one complete run to a whole history; returns (new history, changes)."""
+    open_versions = history.where(F.col("valid_to").isNull())
+    closed = history.where(F.col("valid_to").isNotNull())
+    new_open, newly_closed, changes = apply_run_parts(open_versions, history, rows, run_time, key, modified)
+    merged = closed.unionByName(newly_closed, allowMissingColumns=True).unionByName(new_open, allowMissingColumns=True)
+    return _ordered(merged, list(rows.columns)), changes
 
 
 def valid_at(history: DataFrame, instant: Column) -> DataFrame:

@@ -1,9 +1,9 @@
 """Type-2 history of the directory, applied run by run from full extracts.
 
-Runs are the distinct ``extracted_at`` values, applied in increasing order.  After each
-run the whole history is written as a new version of a :class:`VersionedStore` and read
-back, so the next run starts from storage (no growing lineage) and a restarted job
-resumes after the newest complete version.  The run list is small (one delivery per
+Runs are the distinct ``extracted_at`` values, applied in increasing order.  Each run is
+committed to a :class:`HistoryStore` (its open versions plus the versions it closed) and
+the next run starts from what is stored, so lineage never grows across runs and a
+restarted job resumes after the newest complete commit.  The run list is small (one delivery per
 week), which keeps the driver-side loop over runs bounded; all row work is Spark's.
 """
 
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgledger.functions.time import utc_timestamp
-from orgledger.operators.scd2 import VERSION_COLS, apply_run, initial_load, run_instant, valid_at
+from orgledger.operators.scd2 import VERSION_COLS, apply_run, apply_run_parts, initial_load, run_instant, valid_at
 from orgledger.session import scratch_folder
-from orgledger.sources.store import VersionedStore
+from orgledger.sources.store import HistoryStore, VersionedStore
 from orgledger.sources.tables import RUN_COL, read_table
 
 ENTITY_TABLES = {
@@ -40,36 +40,49 @@ def rows_of_run(extract: DataFrame, micros: int, run_col: str = RUN_COL) -> Data
     return extract.where(F.unix_micros(run_col) == F.lit(micros))
 
 
+def apply_step(store: HistoryStore, rows: DataFrame, micros: int, key: str = "id", modified: str = "modified"):
+    """Apply one run's rows to the newest commit of ``store`` and commit the result.
+
+    Returns the run's changes (None for the first run, which only opens versions).
+    """
+    open_versions = store.read_open()
+    if open_versions is None:
+        first = initial_load(rows, key, modified)
+        store.commit(first, first.limit(0), micros)
+        return None
+    known = open_versions.select("version_id")
+    closed = store.read_closed()
+    if closed is not None:
+        known = known.unionByName(closed.select("version_id"))
+    new_open, newly_closed, changes = apply_run_parts(
+        open_versions, known, rows, run_instant(micros), key, modified
+    )
+    store.commit(new_open, newly_closed, micros)
+    return changes
+
+
 def apply_runs(
     extract: DataFrame,
-    store: VersionedStore,
+    store: HistoryStore,
     runs: list[int],
     key: str = "id",
     modified: str = "modified",
 ) -> DataFrame | None:
-    """Apply ``runs`` (micros, increasing) on top of the newest complete version in ``store``.
+    """Apply ``runs`` (micros, increasing) on top of the newest complete commit in ``store``.
 
-    Runs at or before the stored version's run are skipped, so repeating a finished job
+    Runs at or before the stored commit's run are skipped, so repeating a finished job
     changes nothing.  Returns the history after the last run.
     """
     done = store.latest_run_micros()
-    history = store.read_latest()
     for micros in runs:
         if done is not None and micros <= done:
             continue
-        rows = rows_of_run(extract, micros)
-        if history is None:
-            history = initial_load(rows, key, modified)
-        else:
-            history, _ = apply_run(history, rows, run_instant(micros), key, modified)
-        history = store.commit(history, micros)
-    return history
+        apply_step(store, rows_of_run(extract, micros), micros, key, modified)
+    return store.read_history()
 
 
 def build_entity_history(spark: SparkSession, extract: DataFrame, root: str, key: str = "id") -> DataFrame:
-    store = VersionedStore(spark, root)
-    history = apply_runs(extract, store, run_micros(extract), key)
-    return history if history is not None else store.read_latest()
+    return apply_runs(extract, HistoryStore(spark, root), run_micros(extract), key)
 
 
 def _history_query(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -105,7 +118,7 @@ def build_history_initial_load(spark: SparkSession, source_dir: str) -> DataFram
 def latest_run_changes(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
     """Changes the latest run makes to the history of all earlier runs."""
     runs = run_micros(extract)
-    store = VersionedStore(spark, root)
+    store = HistoryStore(spark, root)
     earlier = apply_runs(extract, store, runs[:-1])
     latest = runs[-1]
     if earlier is None:
@@ -148,11 +161,10 @@ def build_history_current_rows(spark: SparkSession, source_dir: str) -> DataFram
 def rerun_latest(spark: SparkSession, extract: DataFrame, root: str) -> DataFrame:
     """Apply the latest run again on top of the newest complete history, as a restarted
     job does; re-applying a run opens and closes nothing."""
-    store = VersionedStore(spark, root)
-    history = store.read_latest()
+    store = HistoryStore(spark, root)
     latest = run_micros(extract)[-1]
-    again, _ = apply_run(history, rows_of_run(extract, latest), run_instant(latest))
-    return store.commit(again, latest)
+    apply_step(store, rows_of_run(extract, latest), latest)
+    return store.read_history()
 
 
 def validation_reasons(rows: DataFrame, key: str = "id", modified: str = "modified", run_col: str = RUN_COL) -> DataFrame:
@@ -193,7 +205,7 @@ class SnapshotJob:
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.stores = {e: VersionedStore(spark, f"{self.root}/history/{e}") for e in ENTITY_TABLES}
+        self.stores = {e: HistoryStore(spark, f"{self.root}/history/{e}") for e in ENTITY_TABLES}
         self.quarantine = {e: VersionedStore(spark, f"{self.root}/quarantine/{e}") for e in ENTITY_TABLES}
         self.report: list[tuple[str, int, str]] = []
 
@@ -209,12 +221,7 @@ class SnapshotJob:
         rows = rows_of_run(extract, micros)
         reasons = validation_reasons(rows, self.key)
         self.quarantine[entity].commit(reasons.where(F.col("reason").isNotNull()), micros)
-        history = store.read_latest()
-        if history is None:
-            history = initial_load(rows, self.key)
-        else:
-            history, _ = apply_run(history, rows, run_instant(micros), self.key)
-        store.commit(history, micros)
+        apply_step(store, rows, micros, self.key)
         self.report.append((entity, micros, "applied"))
 
     def run(self, extracts: dict[str, DataFrame]) -> DataFrame:
@@ -230,7 +237,7 @@ class SnapshotJob:
     def versions(self) -> DataFrame:
         parts = []
         for entity, store in self.stores.items():
-            history = store.read_latest()
+            history = store.read_history()
             if history is not None:
                 parts.append(history.select(F.lit(entity).alias("entity"), self.key, "version_id", "valid_from", "valid_to"))
         out = parts[0]

@@ -16,6 +16,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
 
@@ -96,3 +97,65 @@ class VersionedStore:
         df.write.mode("errorifexists").parquet(folder)
         self.finish(folder)
         return self.spark.read.parquet(folder)
+
+
+class HistoryStore:
+    """A type-2 history kept as open versions plus immutable deltas of closed versions.
+
+    Each commit is one Spark write into a new version folder, partitioned by state:
+    ``_state=open`` holds every open version after the run and ``_state=closed`` the
+    versions that run closed (closed versions never change again).  The history at a
+    commit is its open part plus the closed parts of every committed version up to it,
+    so a run rewrites only the live versions, never the whole past.  A folder without
+    its commit marker (a stopped write) is ignored.
+    """
+
+    STATE = "_state"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.store = VersionedStore(spark, root)
+
+    def latest_run_micros(self) -> int | None:
+        return self.store.latest_run_micros()
+
+    def commit(self, open_versions: DataFrame, newly_closed: DataFrame, run_time=None) -> None:
+        both = open_versions.withColumn(self.STATE, F.lit("open")).unionByName(
+            newly_closed.withColumn(self.STATE, F.lit("closed")), allowMissingColumns=True
+        )
+        folder = self.store.begin(run_time)
+        both.write.mode("errorifexists").partitionBy(self.STATE).parquet(folder)
+        self.store.finish(folder)
+
+    def _parts(self, state: str) -> list[str]:
+        committed = self.store._committed()
+        if state == "open":
+            committed = committed[-1:]
+        paths = [f"{path}/{self.STATE}={state}" for _, _, path in committed]
+        return [p for p in paths if self.store._fs.exists(self.store._Path(p))]
+
+    def _read(self, paths: list[str]) -> DataFrame | None:
+        if not paths:
+            return None
+        return self.spark.read.option("mergeSchema", "true").parquet(*paths)
+
+    def read_open(self) -> DataFrame | None:
+        """Open versions of the newest commit (empty, not None, once anything was stored)."""
+        found = self._read(self._parts("open"))
+        if found is None:
+            closed = self.read_closed()
+            return None if closed is None else closed.limit(0)
+        return found
+
+    def read_closed(self) -> DataFrame | None:
+        return self._read(self._parts("closed"))
+
+    def read_history(self) -> DataFrame | None:
+        open_versions = self.read_open()
+        closed = self.read_closed()
+        if open_versions is None:
+            return None
+        if closed is None:
+            return open_versions
+        merged = closed.unionByName(open_versions, allowMissingColumns=True)
+        return merged.select(*open_versions.columns, *[c for c in closed.columns if c not in open_versions.columns])

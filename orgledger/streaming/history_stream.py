@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgledger.operators.scd2 import apply_run, initial_load, run_instant
-from orgledger.plans.history import run_micros, rows_of_run
+from orgledger.plans.history import apply_step, run_micros, rows_of_run
 from orgledger.session import scratch_folder
-from orgledger.sources.store import VersionedStore
+from orgledger.sources.store import HistoryStore
 from orgledger.sources.tables import table_path
 from orgledger.streaming.common import file_stream, run_to_end
 
@@ -21,24 +20,18 @@ def stream_history(spark: SparkSession, source: str, root: str, key: str = "id",
     restart) and is skipped.  Progress lives in the streaming checkpoint and the
     committed history, so a restart resumes after the last applied run.
     """
-    store = VersionedStore(spark, f"{root}/history")
+    store = HistoryStore(spark, f"{root}/history")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         done = store.latest_run_micros()
-        history = store.read_latest()
         for micros in run_micros(batch):
             if done is not None and micros <= done:
                 continue
-            rows = rows_of_run(batch, micros)
-            if history is None:
-                history = initial_load(rows, key)
-            else:
-                history, _ = apply_run(history, rows, run_instant(micros), key)
-            history = store.commit(history, micros)
+            apply_step(store, rows_of_run(batch, micros), micros, key)
             done = micros
 
     run_to_end(file_stream(spark, source, max_files).writeStream.foreachBatch(apply_batch), f"{root}/checkpoint")
-    return store.read_latest()
+    return store.read_history()
 
 
 def build_stream_team_history(spark: SparkSession, source_dir: str) -> DataFrame:

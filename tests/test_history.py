@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orgledger.operators.scd2 import apply_run, initial_load, run_instant
 from orgledger.plans import history
-from orgledger.sources.store import VersionedStore
+from orgledger.sources.store import HistoryStore
 from orgledger.streaming.history_stream import stream_history
 from tests.compare import normalise, same_rows, spark_rows, diff
 from tests.history_model import load_runs, replay
@@ -72,10 +72,10 @@ def test_incomplete_version_is_ignored(spark, sf_small):
     extract = spark.read.parquet(os.path.join(sf_small, "team_extract.parquet"))
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     runs = history.run_micros(extract)
-    store = VersionedStore(spark, root)
+    store = HistoryStore(spark, root)
     history.apply_runs(extract, store, runs[:3])
     # A stopped job: data written for the next run but never committed.
-    stopped = store.begin(runs[3])
+    stopped = store.store.begin(runs[3])
     extract.limit(3).write.parquet(stopped)
     assert store.latest_run_micros() == runs[2]
     resumed = history.apply_runs(extract, store, runs)
