@@ -30,25 +30,31 @@ VERSION_COLS = ("version_id", "version_updated_at", "valid_from", "valid_to")
 _UPD = "_updated_at"
 
 
-def staged_run(rows: DataFrame, key: str = "id", modified: str = "modified") -> DataFrame:
-    """Distinct rows of one run with ``_updated_at``; NULL where no version may open.
+def run_by_key(rows: DataFrame, key: str = "id", modified: str = "modified") -> DataFrame:
+    """One row per key of a run: ``_new`` (the delivered row as a struct) and
+    ``_updated_at``, both NULL when the key arrived with different rows, plus ``_present``.
 
-    One shuffle by key gathers a key's distinct rows (normally one; a few copies at
-    most), which also leaves the result partitioned for the join with open versions.
+    A single shuffle by key gathers a key's distinct rows (normally one, a few copies at
+    most) and leaves the result partitioned for the join with the open versions.
     """
     payload = [c for c in rows.columns if c != key]
     grouped = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.collect_set(F.struct(*[F.col(c) for c in payload])).alias("_rows")
     )
-    exploded = grouped.select(key, F.size("_rows").alias("_copies"), F.explode("_rows").alias("_row"))
-    staged = exploded.select(key, *[F.col("_row")[c].alias(c) for c in payload], "_copies")
-    parsed = utc_timestamp(modified, safe=True)
-    return staged.withColumn(_UPD, F.when(F.col("_copies") == 1, parsed)).drop("_copies").select(*rows.columns, _UPD)
+    single = F.size("_rows") == 1
+    only = F.get(F.col("_rows"), 0)
+    return grouped.select(
+        key,
+        F.when(single, only).alias("_new"),
+        F.when(single, utc_timestamp(only[modified], safe=True)).alias(_UPD),
+        F.lit(True).alias("_present"),
+    )
 
 
-def _versioned(staged: DataFrame, key: str) -> DataFrame:
-    return staged.select(
-        *[c for c in staged.columns if c != _UPD],
+def _versioned(opened: DataFrame, key: str, payload: list[str]) -> DataFrame:
+    return opened.select(
+        key,
+        *[F.col("_new")[c].alias(c) for c in payload],
         version_id(key, _UPD).alias("version_id"),
         F.col(_UPD).alias("version_updated_at"),
         F.col(_UPD).alias("valid_from"),
@@ -56,10 +62,14 @@ def _versioned(staged: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _payload(rows: DataFrame, key: str) -> list[str]:
+    return [c for c in rows.columns if c != key]
+
+
 def initial_load(rows: DataFrame, key: str = "id", modified: str = "modified") -> DataFrame:
     """First history: one open version per key with a readable modification time."""
-    staged = staged_run(rows, key, modified)
-    return _versioned(staged.where(F.col(_UPD).isNotNull()), key)
+    run = run_by_key(rows, key, modified)
+    return _versioned(run.where(F.col(_UPD).isNotNull()), key, _payload(rows, key)).select(*rows.columns, *VERSION_COLS)
 
 
 def _ordered(df: DataFrame, leading: list[str]) -> DataFrame:
@@ -79,38 +89,37 @@ def apply_run_parts(
 
     ``known_ids`` holds the ``version_id`` of every stored version (open and closed), so
     a version is never opened twice.  Closed versions never change again, which is why
-    only the open ones take part.  ``changes`` has ``key, version_id, action,
+    only the open ones take part: one full outer join by key of the open versions with
+    the run decides every outcome.  ``changes`` has ``key, version_id, action,
     valid_from, valid_to`` with action ``insert`` (a version opened), ``close``
     (replaced by a newer modification time) or ``delete`` (closed at ``run_time``
     because the key left the extract).
     """
-    staged = staged_run(rows, key, modified)
-    current = open_versions.select(
-        key, F.col("version_id").alias("_open_vid"), F.col("valid_from").alias("_open_from")
+    payload = _payload(rows, key)
+    run = run_by_key(rows, key, modified)
+    pairs = open_versions.join(run, key, "full")
+    has_open = F.col("version_id").isNotNull()
+    is_delete = has_open & F.col("_present").isNull()
+    is_update = has_open & F.coalesce(F.col(_UPD) > F.col("valid_from"), F.lit(False))
+    is_new = ~has_open & F.col(_UPD).isNotNull()
+    ends = is_delete | is_update
+    ended_at = F.when(is_delete, run_time).otherwise(F.col(_UPD))
+
+    open_cols = open_versions.columns
+    still_open = pairs.where(has_open & ~ends).select(*open_cols)
+    newly_closed = pairs.where(ends).select(
+        *[ended_at.alias(c) if c == "valid_to" else F.col(c) for c in open_cols]
     )
-    presence = staged.select(key, _UPD).distinct().withColumn("_present", F.lit(True))
-    pairs = current.join(presence, key, "full")
-    is_delete = F.col("_open_vid").isNotNull() & F.col("_present").isNull()
-    is_update = F.col("_open_vid").isNotNull() & (F.col(_UPD) > F.col("_open_from"))
-    is_new = F.col("_open_vid").isNull() & F.col(_UPD).isNotNull()
+    inserted = _versioned(pairs.where(is_update | is_new), key, payload)
+    inserted = inserted.join(known_ids.select("version_id"), "version_id", "left_anti")
 
-    closes = pairs.where(is_delete | is_update).select(
+    closes = pairs.where(ends).select(
         key,
-        F.col("_open_vid").alias("version_id"),
+        "version_id",
         F.when(is_delete, F.lit("delete")).otherwise(F.lit("close")).alias("action"),
-        F.col("_open_from").alias("valid_from"),
-        F.when(is_delete, run_time).otherwise(F.col(_UPD)).alias("valid_to"),
+        "valid_from",
+        ended_at.alias("valid_to"),
     )
-    opening = pairs.where(is_update | is_new).select(key, _UPD)
-    inserted = _versioned(staged.join(opening, [key, _UPD], "inner"), key)
-    inserted = inserted.join(known_ids.select("version_id"), "version_id", "left_anti")
-
-    ended = closes.select("version_id", F.col("valid_to").alias("_ended"))
-    marked = open_versions.join(ended, "version_id", "left")
-    still_open = marked.where(F.col("_ended").isNull()).drop("_ended")
-    newly_closed = marked.where(F.col("_ended").isNotNull()).withColumn("valid_to", F.col("_ended")).drop("_ended")
-    leading = list(rows.columns)
-    new_open = _ordered(still_open.unionByName(inserted, allowMissingColumns=True), leading)
     changes = closes.unionByName(
         inserted.select(
             key,
@@ -120,7 +129,9 @@ def apply_run_parts(
             F.lit(None).cast("timestamp").alias("valid_to"),
         )
     )
-    return new_open, _ordered(newly_closed, [c for c in leading if c in newly_closed.columns]), changes
+    leading = list(rows.columns)
+    new_open = _ordered(still_open.unionByName(inserted, allowMissingColumns=True), leading)
+    return new_open, _ordered(newly_closed, [c for c in leading if c in open_cols]), changes
 
 
 def apply_run(

@@ -37,7 +37,8 @@ def run_micros(extract: DataFrame, run_col: str = RUN_COL) -> list[int]:
 
 
 def rows_of_run(extract: DataFrame, micros: int, run_col: str = RUN_COL) -> DataFrame:
-    return extract.where(F.unix_micros(run_col) == F.lit(micros))
+    """Rows of one run; the comparison is on the column itself so it reaches the scan."""
+    return extract.where(F.col(run_col) == run_instant(micros))
 
 
 def apply_step(store: HistoryStore, rows: DataFrame, micros: int, key: str = "id", modified: str = "modified"):
