@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orgledger.sources.store import MARKER, VersionedStore
+from pyspark.sql import functions as F
+
+from orgledger.sources.store import VersionedStore
 
 
 def file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -26,41 +28,28 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 
 class Landing:
-    """Append-only copy of the micro-batches a stream has seen.
+    """Append-only, partitioned copy of the micro-batches a stream has seen.
 
-    Each batch lands in its own folder named by batch id and becomes visible only when
-    its marker is written, so a batch replayed after a failure is written once.
+    Batches are appended to one Parquet table partitioned by ``partition_by``, so a
+    batch's recompute reads only the partitions it touched.  A batch replayed after a
+    failure appends exact copies of its rows; readers take distinct rows, so copies
+    never count twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, partition_by: list[str]):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partition_by = partition_by
         self._store = VersionedStore(spark, self.root)
-        self._Path = self._store._Path
-        self._fs = self._store._fs
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch-{batch_id:012d}"
-
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        folder = self._folder(batch_id)
-        if self._fs.exists(self._Path(folder, MARKER)):
-            return
-        batch.write.mode("overwrite").parquet(folder)
-        self._store.finish(folder)
-
-    def read(self) -> DataFrame | None:
-        root = self._Path(self.root)
-        if not self._fs.exists(root):
+
+    def add(self, batch: DataFrame) -> None:
+        batch.write.mode("append").partitionBy(*self.partition_by).parquet(self.root)
+
+    def read(self, column: str, values: list) -> DataFrame | None:
+        """Distinct landed rows whose partition ``column`` is in ``values`` (pruned scan)."""
+        if not self._store._fs.exists(self._store._Path(self.root)) or not values:
             return None
-        folders = [
-            s.getPath().toString()
-            for s in self._fs.listStatus(root)
-            if s.isDirectory()
-            and s.getPath().getName().startswith("batch-")
-            and self._fs.exists(self._Path(s.getPath(), MARKER))
-        ]
-        return self.spark.read.parquet(*folders) if folders else None
+        return self.spark.read.parquet(self.root).where(F.col(column).isin(values)).distinct()
 
 
 def replace_keys(store: VersionedStore, updates: DataFrame, keys: list[str], scope: str | None = None) -> DataFrame:

@@ -39,14 +39,18 @@ def stream_area_headcount(
         .unionByName(_tagged(file_stream(spark, areas, max_files), "area"))
         .unionByName(_tagged(file_stream(spark, persons, max_files), "person"))
     )
-    landing = Landing(spark, f"{root}/landing")
+    landing = Landing(spark, f"{root}/landing", ["run_micros"])
     store = VersionedStore(spark, f"{root}/result")
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
-        landing.add(batch, batch_id)
-        landed = landing.read()
+        tagged = batch.withColumn("run_micros", F.unix_micros(RUN_COL))
+        # Runs are weekly deliveries, so the touched list stays short.
+        runs = [r[0] for r in tagged.select("run_micros").distinct().collect()]
+        if not runs:
+            return
+        landing.add(tagged)
+        scope = landing.read("run_micros", runs).drop("run_micros")
         touched = batch.select(RUN_COL).distinct()
-        scope = landed.join(touched, RUN_COL, "left_semi")
         team_rows = scope.where(F.col("source") == "team")
         area_rows = scope.where(F.col("source") == "area")
         person_rows = scope.where(F.col("source") == "person")

@@ -11,6 +11,7 @@ from orgledger.sources.tables import table_path
 from orgledger.streaming.common import Landing, file_stream, replace_keys, run_to_end
 
 COUNTERS = ("n_relevant", "n_documented", "n_in_progress", "n_not_started")
+LANDING_BUCKETS = 64
 
 
 def link_progress(links: DataFrame) -> DataFrame:
@@ -23,16 +24,21 @@ def link_progress(links: DataFrame) -> DataFrame:
 
 def stream_link_progress(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
     """Streaming de-duplication of exact repeats (state keeps every distinct row seen),
-    landing of the new distinct rows, and a recompute of the activities a batch touches."""
+    landing of the new distinct rows by activity bucket, and a recompute of the
+    activities a batch touches from their buckets only."""
     stream = file_stream(spark, source, max_files)
     distinct = stream.dropDuplicates()
-    landing = Landing(spark, f"{root}/landing")
+    landing = Landing(spark, f"{root}/landing", ["bucket"])
     store = VersionedStore(spark, f"{root}/result")
+    bucket = F.pmod(F.xxhash64("activity_id"), F.lit(LANDING_BUCKETS))
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
-        landing.add(batch, batch_id)
+        buckets = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
+        if not buckets:
+            return
+        landing.add(batch.withColumn("bucket", bucket))
         touched = batch.select("activity_id").distinct()
-        scope = landing.read().join(touched, "activity_id", "left_semi")
+        scope = landing.read("bucket", buckets).drop("bucket").join(touched, "activity_id", "left_semi")
         replace_keys(store, link_progress(scope), ["activity_id"])
 
     run_to_end(distinct.writeStream.outputMode("append").foreachBatch(recompute), f"{root}/checkpoint")
