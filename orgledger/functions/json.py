@@ -19,9 +19,6 @@ def json_array(text) -> Column:
     return F.try_parse_json(_col(text)).try_cast("array<variant>")
 
 
-def json_array_size(text) -> Column:
-    """Number of elements of the top-level JSON array; NULL when the text is not one."""
-    return F.size(json_array(text))
 
 
 def json_text(element, path: str) -> Column:

@@ -198,3 +198,40 @@ def build_stage_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     from orgledger.sources.staging import stage_with_timestamp
 
     return stage_with_timestamp(Sources(spark, source_dir).table("team_extract"))
+
+
+def team_clusters(teams: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each current team's cluster list resolved against the current clusters.
+
+    One row per team and distinct listed cluster id, with the cluster's name and area;
+    an id no current cluster has keeps NULL cluster columns.  Teams with a NULL or
+    empty list give no row.  ``same_area`` tells whether the cluster sits in the team's
+    own area (NULL when either is unknown).
+    """
+    listed = teams.select(
+        F.col("id").alias("team_id"),
+        F.col("name").alias("team_name"),
+        "area_id",
+        F.explode(F.array_distinct("cluster_ids")).alias("cluster_id"),
+    ).where(F.col("cluster_id").isNotNull())
+    info = clusters.select(
+        F.col("id").alias("_cluster_key"),
+        F.col("name").alias("cluster_name"),
+        F.col("area_id").alias("cluster_area_id"),
+    )
+    joined = listed.join(info, listed["cluster_id"] == info["_cluster_key"], "left")
+    return joined.select(
+        "team_id",
+        "team_name",
+        "area_id",
+        "cluster_id",
+        "cluster_name",
+        "cluster_area_id",
+        (F.col("area_id") == F.col("cluster_area_id")).alias("same_area"),
+    )
+
+
+def build_team_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    teams = src.current("team_extract", ["id", "name", "area_id", "cluster_ids"])
+    return team_clusters(teams, src.current("cluster_extract", ["id", "name", "area_id"]))

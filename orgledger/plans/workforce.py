@@ -200,3 +200,36 @@ def build_person_role_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 def build_area_team_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return area_team_counts(current_directory(Sources(spark, source_dir)))
+
+
+def area_directory(areas: DataFrame, directory: DataFrame, memberships_with_ids: DataFrame) -> DataFrame:
+    """One row per current area: status and type, how many current teams point at it
+    (any status, and active only), and distinct persons listed at team level and at area
+    level (memberships cover active teams and areas; others count 0)."""
+    teams = directory.where(F.col("area_id").isNotNull()).groupBy("area_id").agg(
+        F.count(F.lit(1)).alias("teams"),
+        F.count(F.when(F.col("team_status") == "ACTIVE", 1)).alias("active_teams"),
+    )
+    members = memberships_with_ids.groupBy("area_id").agg(
+        F.count_distinct(F.when(F.col("level") == TEAM_LEVEL, F.col("person_key"))).alias("team_members"),
+        F.count_distinct(F.when(F.col("level") != TEAM_LEVEL, F.col("person_key"))).alias("area_members"),
+    )
+    out = areas.select(
+        F.col("id").alias("area_id"),
+        F.col("name").alias("area_name"),
+        F.col("status").alias("area_status"),
+        "area_type",
+    ).join(teams, "area_id", "left").join(members, "area_id", "left")
+    return out.select(
+        "area_id",
+        "area_name",
+        "area_status",
+        "area_type",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("teams", "active_teams", "team_members", "area_members")],
+    )
+
+
+def build_area_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    areas = src.current("area_extract", ["id", "name", "status", "area_type"])
+    return area_directory(areas, current_directory(src), current_memberships(src, with_ids=True))

@@ -54,9 +54,3 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/orgledger/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def require_utc(spark: SparkSession) -> None:
-    """Reports compare delivered ISO text with UTC instants; insist on a UTC session clock."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise RuntimeError(f"set spark.sql.session.timeZone to UTC (it is {zone!r})")

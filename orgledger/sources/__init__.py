@@ -3,9 +3,7 @@
 from orgledger.sources.tables import (
     current_extract,
     distinct_rows,
-    extract_run,
     read_table,
-    run_times,
 )
 from orgledger.sources.roles import load_role_codes, role_codes_checked
 from orgledger.sources.staging import stage_with_timestamp
@@ -13,10 +11,8 @@ from orgledger.sources.staging import stage_with_timestamp
 __all__ = [
     "current_extract",
     "distinct_rows",
-    "extract_run",
     "load_role_codes",
     "read_table",
     "role_codes_checked",
-    "run_times",
     "stage_with_timestamp",
 ]

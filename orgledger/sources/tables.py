@@ -99,18 +99,8 @@ def current_extract(df: DataFrame, columns: list[str] | None = None, run_col: st
     return distinct_rows(latest)
 
 
-def extract_run(df: DataFrame, run_time, run_col: str = RUN_COL) -> DataFrame:
-    """Rows of one run, identical rows once."""
-    return distinct_rows(df.where(F.col(run_col) == F.lit(run_time)))
 
 
-def run_times(df: DataFrame, run_col: str = RUN_COL) -> list:
-    """Distinct run times in increasing order.
-
-    There is one run per delivery (weekly), so this list stays small however large each
-    extract grows; it drives the run-by-run history jobs.
-    """
-    return [r[0] for r in df.select(run_col).distinct().orderBy(run_col).collect()]
 
 
 def numbered_runs(df: DataFrame, run_col: str = RUN_COL) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orgledger.plans.history import apply_step, run_micros, rows_of_run
 from orgledger.session import scratch_folder
