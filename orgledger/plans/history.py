@@ -172,11 +172,15 @@ def validation_reasons(rows: DataFrame, key: str = "id", modified: str = "modifi
     """Distinct rows of each run with ``reason``: the first rule a row breaks, else NULL.
 
     Rules: ``null_id``; ``duplicate_id`` (another, different row of the run has the same
-    id); ``null_modified``; ``bad_modified`` (not readable as a timestamp).
+    id); ``null_modified``; ``bad_modified`` (not readable as a timestamp).  Rows without
+    an id skip the per-id window, so they can never pile up in one partition.
     """
     distinct = rows.distinct()
-    copies = F.count(F.lit(1)).over(Window.partitionBy(run_col, key))
-    flagged = distinct.withColumn("_copies", copies)
+    keyed = distinct.where(F.col(key).isNotNull()).withColumn(
+        "_copies", F.count(F.lit(1)).over(Window.partitionBy(run_col, key))
+    )
+    unkeyed = distinct.where(F.col(key).isNull()).withColumn("_copies", F.lit(0).cast("bigint"))
+    flagged = keyed.unionByName(unkeyed)
     reason = (
         F.when(F.col(key).isNull(), F.lit("null_id"))
         .when(F.col("_copies") > 1, F.lit("duplicate_id"))
