@@ -20,6 +20,7 @@ MODULES = [
     "orgledger.plans.history",
     "orgledger.plans.jobs",
     "orgledger.streaming.answers_stream",
+    "orgledger.streaming.history_stream",
     "orgledger.streaming.headcount_stream",
     "orgledger.streaming.links_stream",
 ]
