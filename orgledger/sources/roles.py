@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orgledger.sources.tables import read_table
 
@@ -32,5 +33,24 @@ def role_codes_checked(roles: DataFrame) -> DataFrame:
     )
 
 
+ROLE_SCHEMA = T.StructType(
+    [
+        T.StructField("code", T.StringType()),
+        T.StructField("role", T.StringType()),
+        T.StructField("role_type", T.StringType()),
+    ]
+)
+
+
+def load_seed_csv(spark: SparkSession, path: str, schema: T.StructType = ROLE_SCHEMA, sep: str = ",") -> DataFrame:
+    """Load a UTF-8 CSV dimension with a header row, typed by ``schema`` (no inference).
+
+    Parsing is strict: a malformed line fails the job rather than becoming NULLs.  The
+    role dimension loaded this way is checked like the delivered table.
+    """
+    df = spark.read.csv(path, schema=schema, sep=sep, header=True, encoding="UTF-8", mode="FAILFAST")
+    return role_codes_checked(df) if schema == ROLE_SCHEMA else df
+
+
 def load_role_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     return role_codes_checked(read_table(spark, source_dir, "role_codes"))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from orgledger.plans.history import validation_reasons
-from orgledger.sources.roles import role_codes_checked
+from orgledger.sources.roles import load_seed_csv, role_codes_checked
 from orgledger.sources.staging import stage_with_timestamp
 
 RUN = dt.datetime(2024, 9, 2, tzinfo=dt.timezone.utc)
@@ -47,3 +47,11 @@ def test_role_codes_must_be_unique(spark):
     repeated = spark.createDataFrame([("a", "A", "T"), ("b", "A", "T")], "code string, role string, role_type string")
     with pytest.raises(Exception):
         role_codes_checked(repeated).collect()
+
+
+def test_seed_csv_keeps_text(spark, tmp_path):
+    # A made-up role dimension as a seed file, with a non-ASCII code.
+    path = tmp_path / "roles.csv"
+    path.write_text("code,role,role_type\ndeveloper,Developer,Engineering\nmåltidsansvarlig,Måltidsansvarlig,Other\n", encoding="utf-8")
+    got = sorted(tuple(r) for r in load_seed_csv(spark, str(path)).collect())
+    assert got == [("developer", "Developer", "Engineering"), ("måltidsansvarlig", "Måltidsansvarlig", "Other")]
