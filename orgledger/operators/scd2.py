@@ -110,8 +110,11 @@ def apply_run_parts(
     newly_closed = pairs.where(ends).select(
         *[ended_at.alias(c) if c == "valid_to" else F.col(c) for c in open_cols]
     )
-    inserted = _versioned(pairs.where(is_update | is_new), key, payload)
-    inserted = inserted.join(known_ids.select("version_id"), "version_id", "left_anti")
+    candidates = _versioned(pairs.where(is_update | is_new), key, payload)
+    # Ids already stored among this run's candidates: the semi join keeps the large list
+    # of stored ids on the probe side, so only the run's candidate ids need to move.
+    taken = known_ids.select("version_id").join(candidates.select("version_id"), "version_id", "left_semi")
+    inserted = candidates.join(taken, "version_id", "left_anti")
 
     closes = pairs.where(ends).select(
         key,
