@@ -268,3 +268,32 @@ def build_history_restart_after_stop(spark: SparkSession, source_dir: str) -> Da
     root = scratch_folder(spark, "history-restart")
     build_entity_history(spark, extract, root)
     return rerun_latest(spark, extract, root).select("id", "version_id", "valid_from", "valid_to")
+
+
+PERSON_ATTRIBUTES = ("person_key", "name", "start_date", "resource_type")
+
+
+def version_changes(history: DataFrame, columns: tuple[str, ...], key: str = "id") -> DataFrame:
+    """Each version beside its predecessor for the same key, with the names of the
+    ``columns`` whose values differ (NULL equals NULL), sorted and joined with ', '.
+
+    Versions of a key are ordered by ``valid_from``, which is unique per key because it
+    is part of the version id.  The window holds one key's versions, never more.
+    """
+    w = Window.partitionBy(key).orderBy("valid_from")
+    previous = F.lag("version_id").over(w)
+    differs = [F.when(~F.col(c).eqNullSafe(F.lag(c).over(w)), F.lit(c)) for c in sorted(columns)]
+    changed = F.array_compact(F.array(*differs))
+    return history.select(
+        key,
+        "version_id",
+        "valid_from",
+        "valid_to",
+        previous.alias("previous_version_id"),
+        F.when(previous.isNotNull(), F.array_join(changed, ", ")).alias("changed_columns"),
+    )
+
+
+def build_history_person_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each new person version changed compared with the one before it."""
+    return version_changes(build_history_persons(spark, source_dir), PERSON_ATTRIBUTES)
