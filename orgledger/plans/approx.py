@@ -53,13 +53,16 @@ def approx_distinct_docs_per_requirement(answers: DataFrame) -> DataFrame:
 
 
 def build_approx_persons_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch-estimated distinct persons per area, gender and HR employment type (exact for small groups)."""
     src = Sources(spark, source_dir)
     return approx_persons_by_area(current_memberships(src), src.table("hr_records"))
 
 
 def build_approx_tenure_median_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per area: members with a start date and approximate median and 90th-percentile tenure in days."""
     return approx_tenure_median_by_area(current_memberships(Sources(spark, source_dir)))
 
 
 def build_approx_distinct_docs_per_requirement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per requirement: exact answer rows and a sketch estimate of distinct documents answering it."""
     return approx_distinct_docs_per_requirement(Sources(spark, source_dir).table("criterion_answers"))

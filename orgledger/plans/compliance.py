@@ -447,6 +447,7 @@ def build_document_criteria(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_document_criteria_substring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The document-criteria report with owning teams matched by id containment in the joined list."""
     src = Sources(spark, source_dir)
     return document_criteria(
         src.table("compliance_docs"), src.table("criterion_answers"), current_directory(src), match="substring"
@@ -461,6 +462,7 @@ def build_activity_document_links(spark: SparkSession, source_dir: str) -> DataF
 
 
 def build_activity_document_links_substring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The activity-document link report with owning teams matched by id containment in the joined list."""
     src = Sources(spark, source_dir)
     return activity_document_links(
         src.table("processing_activities"),
@@ -479,21 +481,25 @@ def build_activity_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_document_team_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active documents resolved to their owning directory teams by exact id."""
     src = Sources(spark, source_dir)
     return document_team_matches(src.table("compliance_docs"), current_directory(src))
 
 
 def build_document_team_matches_substring(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active documents resolved to directory teams whose id occurs in the joined team list."""
     src = Sources(spark, source_dir)
     return document_team_matches(src.table("compliance_docs"), current_directory(src), match="substring")
 
 
 def build_activity_team_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per team-list entry of every active activity, resolved against the directory."""
     src = Sources(spark, source_dir)
     return activity_team_entries(src.table("processing_activities"), current_directory(src))
 
 
 def build_activity_systems_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each active activity's system short names in order, and the number of listed systems."""
     return activity_systems_text(Sources(spark, source_dir).table("processing_activities"))
 
 
@@ -508,6 +514,7 @@ def build_team_compliance_summary(spark: SparkSession, source_dir: str) -> DataF
 
 
 def build_activities_without_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active processing activities linked to no active compliance document, with their link counts."""
     src = Sources(spark, source_dir)
     return activities_without_documents(
         src.table("processing_activities"), src.table("doc_activity_links"), src.table("compliance_docs")
@@ -515,14 +522,17 @@ def build_activities_without_documents(spark: SparkSession, source_dir: str) ->
 
 
 def build_dpia_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active activities whose impact-assessment need is unknown, or needed without a reference."""
     return dpia_gaps(Sources(spark, source_dir).table("processing_activities"))
 
 
 def build_activity_dpia_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Impact-assessment need and reference labels of every processing activity."""
     return activity_dpia_labels(Sources(spark, source_dir).table("processing_activities"))
 
 
 def build_answer_requirement_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active answers of active documents with document number, criterion label and requirement status."""
     src = Sources(spark, source_dir)
     return answer_requirement_labels(src.table("criterion_answers"), src.table("compliance_docs"))
 
@@ -532,20 +542,24 @@ def build_latest_answer_versions(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def build_requirement_fulfilment_by_topic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic: active answers of active documents that are met, documented, or both."""
     src = Sources(spark, source_dir)
     return requirement_fulfilment_by_topic(src.table("criterion_answers"), src.table("compliance_docs"))
 
 
 def build_document_answer_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per active document: criteria answered, met, documented and still open."""
     src = Sources(spark, source_dir)
     return document_answer_coverage(src.table("compliance_docs"), src.table("criterion_answers"))
 
 
 def build_compliance_progress_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct document links of active activities summed per activity department."""
     src = Sources(spark, source_dir)
     return compliance_progress_by_department(src.table("processing_activities"), src.table("doc_activity_links"))
 
 
 def build_teams_without_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active directory teams owning no active compliance document and no active activity."""
     src = Sources(spark, source_dir)
     return teams_without_compliance(current_directory(src), src.table("compliance_docs"), src.table("processing_activities"))

@@ -191,10 +191,12 @@ def build_area_member_entries(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_load_role_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The role dimension, failing the job if a code or a display name repeats."""
     return Sources(spark, source_dir).roles()
 
 
 def build_stage_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The team extract with every delivered column plus the modification time as a UTC timestamp."""
     from orgledger.sources.staging import stage_with_timestamp
 
     return stage_with_timestamp(Sources(spark, source_dir).table("team_extract"))

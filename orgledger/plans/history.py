@@ -93,18 +93,22 @@ def _history_query(spark: SparkSession, source_dir: str, table: str) -> DataFram
 
 
 def build_history_teams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of teams, applied run by run."""
     return _history_query(spark, source_dir, "team_extract")
 
 
 def build_history_areas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of product areas, applied run by run."""
     return _history_query(spark, source_dir, "area_extract")
 
 
 def build_history_persons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of persons keyed on the directory id, applied run by run."""
     return _history_query(spark, source_dir, "person_extract")
 
 
 def build_history_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of clusters, applied run by run."""
     return _history_query(spark, source_dir, "cluster_extract")
 
 
@@ -132,6 +136,7 @@ def latest_run_changes(spark: SparkSession, extract: DataFrame, root: str) -> Da
 
 
 def build_history_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions the latest team run opens or closes by newer modification times."""
     extract = read_table(spark, source_dir, "team_extract")
     changes = latest_run_changes(spark, extract, scratch_folder(spark, "history-changes"))
     return changes.where(F.col("action").isin("insert", "close")).select(
@@ -140,12 +145,14 @@ def build_history_apply_changes(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def build_history_invalidate_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open team versions the latest run closes because their id left the extract."""
     extract = read_table(spark, source_dir, "team_extract")
     changes = latest_run_changes(spark, extract, scratch_folder(spark, "history-deletes"))
     return changes.where(F.col("action") == "delete").select("id", "version_id", "valid_from", "valid_to")
 
 
 def build_history_as_of(spark: SparkSession, source_dir: str, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
+    """Team versions valid at a given instant."""
     history = build_history_teams(spark, source_dir)
     return valid_at(history, F.lit(instant).cast("timestamp")).select(
         "id", "name", "status", "area_id", "version_id", "valid_from", "valid_to"
@@ -153,6 +160,7 @@ def build_history_as_of(spark: SparkSession, source_dir: str, instant: dt.dateti
 
 
 def build_history_current_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open versions of the person history."""
     history = build_history_persons(spark, source_dir)
     return history.where(F.col("valid_to").isNull()).select(
         "id", "person_key", "name", "start_date", "resource_type", "version_id", "valid_from"
@@ -191,6 +199,7 @@ def validation_reasons(rows: DataFrame, key: str = "id", modified: str = "modifi
 
 
 def build_validate_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team extract rows breaking the key and timestamp rules, with the first rule broken."""
     checked = validation_reasons(read_table(spark, source_dir, "team_extract"))
     return checked.where(F.col("reason").isNotNull()).select("id", RUN_COL, "modified", "reason")
 
@@ -258,6 +267,7 @@ class SnapshotJob:
 
 
 def build_directory_snapshot_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled history job over all four directory extracts; returns every entity's versions."""
     extracts = {e: read_table(spark, source_dir, t) for e, t in ENTITY_TABLES.items()}
     return SnapshotJob(spark, scratch_folder(spark, "snapshot")).run(extracts)
 

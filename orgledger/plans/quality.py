@@ -119,5 +119,6 @@ def build_hr_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_extract_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per directory table and run: rows, ids, exact repeats, missing modification times, new and gone ids."""
     src = Sources(spark, source_dir)
     return reduce(DataFrame.unionByName, [run_summary(src.table(t), t) for t in DIRECTORY_TABLES])

@@ -90,10 +90,12 @@ def build_team_membership_history(spark: SparkSession, source_dir: str) -> DataF
 
 
 def build_membership_changes_latest_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team members who joined or left between the two latest runs."""
     return membership_changes_latest_run(Sources(spark, source_dir).table("team_extract"))
 
 
 def build_history_changes_between_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per team id: added, removed, changed or the same between the two latest runs."""
     return history_changes_between_runs(Sources(spark, source_dir).table("team_extract"))
 
 

@@ -149,20 +149,24 @@ def area_team_counts(directory: DataFrame) -> DataFrame:
 
 
 def build_area_roster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Membership rows of one named area."""
     return area_roster(current_memberships(Sources(spark, source_dir)))
 
 
 def build_team_headcount_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Membership rows per team, area and HR gender."""
     src = Sources(spark, source_dir)
     return team_headcount_by_gender(current_memberships(src), src.table("hr_records"))
 
 
 def build_team_headcount_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Membership rows per team, area and HR age band."""
     src = Sources(spark, source_dir)
     return team_headcount_by_age(current_memberships(src), src.table("hr_records"))
 
 
 def build_team_headcount_by_employment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Membership rows per team, area and HR employment type."""
     src = Sources(spark, source_dir)
     return team_headcount_by_employment(current_memberships(src), src.table("hr_records"))
 
@@ -187,6 +191,7 @@ def build_area_role_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_person_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tenure in days and years of every current person at a fixed date."""
     return person_tenure(Sources(spark, source_dir).current("person_extract", ["id", "person_key", "start_date"]))
 
 
@@ -199,6 +204,7 @@ def build_person_role_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_area_team_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Teams per area and team status in the current directory."""
     return area_team_counts(current_directory(Sources(spark, source_dir)))
 
 
