@@ -87,7 +87,8 @@ def _match_substring(df, ids, row_key, directory, dir_key):
 
     # Distinct anchor lengths are few (bounded by the longest id), so the candidate
     # substrings of a row grow with its text length only.
-    lengths = sorted(r[0] for r in dim.where(F.col("_alen") > 0).select("_alen").distinct().collect())
+    all_lengths = sorted(r[0] for r in dim.select("_alen").distinct().collect())
+    lengths = [n for n in all_lengths if n > 0]
     parts = []
     if lengths:
         per_length = [_substrings("_text", n) for n in lengths]
@@ -95,9 +96,14 @@ def _match_substring(df, ids, row_key, directory, dir_key):
         cand = rows.select("*", F.explode(subs).alias("_sub"))
         hit = cand.join(dim.where(F.col("_alen") > 0), F.col("_sub") == F.col("_anchor"), "inner")
         parts.append(hit.where(confirm).select(out_cols))
-    # Ids made only of wildcards match almost every text; their output is the product.
-    wild = dim.where(F.col("_alen") == 0)
-    parts.append(rows.join(wild, confirm, "inner").select(out_cols))
+    # Ids made only of wildcards (anchor length 0) match almost every text, so their
+    # output is the product itself; that branch exists only when such ids do.
+    if 0 in all_lengths:
+        wild = dim.where(F.col("_alen") == 0)
+        parts.append(rows.join(wild, confirm, "inner").select(out_cols))
+    if not parts:
+        empty = [F.lit(None).cast(directory.schema[c].dataType).alias(c) for c in directory.columns]
+        parts.append(rows.where(F.lit(False)).select(*rows.columns, *empty))
 
     matched = parts[0]
     for part in parts[1:]:

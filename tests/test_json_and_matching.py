@@ -57,3 +57,11 @@ def test_match_modes(spark):
         [("d1", "t1"), ("d1", "t10"), ("d2", none), ("d3", none), ("d4", none), ("d4", none), ("d5", "x%"), ("d5", "x_y")],
         key=repr,
     )
+
+
+def test_wildcard_only_id_matches_every_list(spark):
+    docs = spark.createDataFrame([("d1", ["t1"]), ("d2", []), ("d3", None)], "doc_id string, team_ids array<string>")
+    teams = spark.createDataFrame([("t1", "A"), ("%", "Any")], "team_id string, team_name string")
+    out = match_id_list(docs, "team_ids", ["doc_id"], teams, mode="substring")
+    got = sorted((r.doc_id, r.team_id) for r in out.collect())
+    assert got == sorted([("d1", "%"), ("d1", "t1"), ("d2", "%"), ("d3", None)], key=repr)
