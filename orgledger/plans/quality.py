@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgledger.operators.members import member_entries
@@ -68,34 +68,39 @@ def hr_conflicts(hr: DataFrame, persons: DataFrame) -> DataFrame:
 
 def run_summary(extract: DataFrame, source: str, key: str = "id", run_col: str = RUN_COL) -> DataFrame:
     """Per run of one extract table: rows, ids, exact repeats, NULL modification times,
-    and ids new or gone compared with the table's previous run."""
-    stats = extract.groupBy(run_col).agg(
-        F.count(F.lit(1)).alias("row_count"),
+    and ids new or gone compared with the table's previous run.
+
+    One aggregation over whole rows gives each distinct row with its multiplicity, from
+    which all counts of a run follow.  Turnover uses a window over one id's runs
+    (``lag``/``lead`` of the run number), so no id list is joined against another.
+    """
+    copies = extract.groupBy(*extract.columns).agg(F.count(F.lit(1)).alias("_n"))
+    stats = copies.groupBy(run_col).agg(
+        F.sum("_n").alias("row_count"),
         F.count_distinct(key).alias("ids"),
-        F.count(F.when(F.col("modified").isNull(), 1)).alias("null_modified"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.sum(F.when(F.col("modified").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("null_modified"),
     )
-    distinct_counts = extract.distinct().groupBy(run_col).agg(F.count(F.lit(1)).alias("_distinct"))
     runs = numbered_runs(extract, run_col)
-    ids = extract.where(F.col(key).isNotNull()).select(run_col, key).distinct().join(runs, run_col)
-    now = ids.select(key, "run_no", F.lit(True).alias("_now"))
-    before = ids.select(key, (F.col("run_no") + 1).alias("run_no"), F.lit(True).alias("_before"))
-    paired = now.join(before, [key, "run_no"], "full")
-    turnover = paired.groupBy("run_no").agg(
-        F.count(F.when(F.col("_now") & F.col("_before").isNull(), 1)).alias("new_ids"),
-        F.count(F.when(F.col("_before") & F.col("_now").isNull(), 1)).alias("gone_ids"),
+    ids = copies.where(F.col(key).isNotNull()).select(run_col, key).distinct().join(runs, run_col)
+    w = Window.partitionBy(key).orderBy("run_no")
+    marked = ids.select(
+        "run_no",
+        F.coalesce(F.lag("run_no").over(w) == F.col("run_no") - 1, F.lit(False)).alias("_seen_before"),
+        F.coalesce(F.lead("run_no").over(w) == F.col("run_no") + 1, F.lit(False)).alias("_seen_after"),
     )
-    out = (
-        stats.join(distinct_counts, run_col)
-        .join(runs, run_col)
-        .join(turnover, "run_no", "left")
+    new = marked.groupBy("run_no").agg(F.count(F.when(~F.col("_seen_before"), 1)).alias("new_ids"))
+    gone = marked.where(~F.col("_seen_after")).groupBy((F.col("run_no") + 1).alias("run_no")).agg(
+        F.count(F.lit(1)).alias("gone_ids")
     )
+    out = stats.join(runs, run_col).join(new, "run_no", "left").join(gone, "run_no", "left")
     return out.select(
         F.lit(source).alias("source"),
         run_col,
-        "row_count",
+        F.col("row_count").cast("bigint").alias("row_count"),
         "ids",
-        (F.col("row_count") - F.col("_distinct")).alias("repeats"),
-        "null_modified",
+        (F.col("row_count") - F.col("_distinct")).cast("bigint").alias("repeats"),
+        F.col("null_modified").cast("bigint").alias("null_modified"),
         F.coalesce(F.col("new_ids"), F.lit(0)).cast("bigint").alias("new_ids"),
         F.coalesce(F.col("gone_ids"), F.lit(0)).cast("bigint").alias("gone_ids"),
     )
