@@ -6,7 +6,8 @@ are offered:
 * ``exact``: each distinct element equal to a directory id matches that team.
 * ``substring``: the list is joined with ``', '`` and a directory row matches when the
   text is ``LIKE '%' || team_id || '%'`` (case-sensitive, ``_`` and ``%`` in ids act as
-  wildcards).  This is the containment rule of the original reports.
+  wildcards).  This containment rule treats the list as text, as consumers comparing
+  lists by pattern expect.
 
 Both keep every input row: a row whose list matches nothing yields one row with NULL
 team columns.  Neither uses a nested-loop join for ordinary ids: the substring rule
