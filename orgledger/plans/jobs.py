@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,9 +66,11 @@ def workforce_rebuild(spark: SparkSession, src: Sources, location: str, database
     """Rebuild the team directory and the nine workforce marts as replaced tables.
 
     ``memberships`` is built once, stored, and the marts read the stored table, so the
-    JSON flattening and joins run a single time.  Each table is replaced only after its
-    new rows are completely written.  Returns (mart, row_count) per table.
+    JSON flattening and joins run a single time; the marts are independent of each other
+    and are published concurrently.  Each table is replaced only after its new rows are
+    completely written.  Returns (mart, row_count) per table.
     """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     built = {"team_directory": _publish(spark, current_directory(src), "team_directory", database, location)}
     members = _publish(spark, current_memberships(src), "memberships", database, location)
     built["memberships"] = members
@@ -82,8 +85,10 @@ def workforce_rebuild(spark: SparkSession, src: Sources, location: str, database
         "area_gender_employment": workforce.area_gender_employment(members, hr),
         "area_role_mix": workforce.area_role_mix(members, hr, src.roles()),
     }
-    for name, df in marts.items():
-        built[name] = _publish(spark, df, name, database, location)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        jobs = {name: pool.submit(_publish, spark, df, name, database, location) for name, df in marts.items()}
+        for name, job in jobs.items():
+            built[name] = job.result()
     counts = [
         table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count")
         for name, table in built.items()
