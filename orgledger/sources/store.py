@@ -134,21 +134,37 @@ class HistoryStore:
         paths = [f"{path}/{self.STATE}={state}" for _, _, path in committed]
         return [p for p in paths if self.store._fs.exists(self.store._Path(p))]
 
-    def _read(self, paths: list[str]) -> DataFrame | None:
+    def _read(self, paths: list[str], schema=None) -> DataFrame | None:
         if not paths:
             return None
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(*paths)
         return self.spark.read.option("mergeSchema", "true").parquet(*paths)
 
+    def _open_paths(self) -> list[str]:
+        return self._parts("open")
+
     def read_open(self) -> DataFrame | None:
-        """Open versions of the newest commit (empty, not None, once anything was stored)."""
-        found = self._read(self._parts("open"))
-        if found is None:
-            closed = self.read_closed()
-            return None if closed is None else closed.limit(0)
-        return found
+        """Open versions of the newest commit (empty, not None, once anything was stored).
+
+        One write produced the folder, so its files share a schema and none is merged.
+        """
+        paths = self._open_paths()
+        if paths:
+            return self.spark.read.parquet(*paths)
+        closed = self.read_closed()
+        return None if closed is None else closed.limit(0)
 
     def read_closed(self) -> DataFrame | None:
-        return self._read(self._parts("closed"))
+        """Closed versions of every commit so far.
+
+        Open rows are carried forward by column name, so the newest open part has every
+        column any closed version has; its schema reads all closed parts without a
+        footer-merging job (columns added later read as NULL in older parts).
+        """
+        paths = self._open_paths()
+        schema = self.spark.read.parquet(*paths).schema if paths else None
+        return self._read(self._parts("closed"), schema)
 
     def read_history(self) -> DataFrame | None:
         open_versions = self.read_open()
