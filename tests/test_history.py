@@ -149,3 +149,22 @@ def test_golden_history(spark):
         ("k4", 4, 20, "payload"),
         ("k5", 28, None, "payload"),
     ]
+
+
+def test_columns_added_later_reach_history(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = HistoryStore(spark, root)
+    first = spark.createDataFrame(
+        [("k1", "2024-01-01T00:00:00", "a"), ("k2", "2024-01-01T00:00:00", "b")], "id string, modified string, name string"
+    ).withColumn("extracted_at", F.lit(dt.datetime(2024, 1, 10, tzinfo=UTC)))
+    second = spark.createDataFrame(
+        [("k1", "2024-01-15T00:00:00", "a", "K1"), ("k2", "2024-01-01T00:00:00", "b", "K2")],
+        "id string, modified string, name string, cost_center string",
+    ).withColumn("extracted_at", F.lit(dt.datetime(2024, 1, 20, tzinfo=UTC)))
+    history.apply_step(store, first, int(dt.datetime(2024, 1, 10, tzinfo=UTC).timestamp() * 1e6))
+    history.apply_step(store, second, int(dt.datetime(2024, 1, 20, tzinfo=UTC).timestamp() * 1e6))
+    got = sorted(
+        (r.id, r.valid_from.day, r.valid_to.day if r.valid_to else None, r.cost_center)
+        for r in store.read_history().collect()
+    )
+    assert got == [("k1", 1, 15, None), ("k1", 15, None, "K1"), ("k2", 1, None, None)]
