@@ -307,3 +307,20 @@ def version_changes(history: DataFrame, columns: tuple[str, ...], key: str = "id
 def build_history_person_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each new person version changed compared with the one before it."""
     return version_changes(build_history_persons(spark, source_dir), PERSON_ATTRIBUTES)
+
+
+TEAM_ATTRIBUTES = ("name", "status", "team_type", "area_id", "cluster_ids", "members", "cost_center")
+
+
+def build_history_team_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each new team version changed compared with the one before it (area moves,
+    status changes, member lists and the other delivered attributes)."""
+    return version_changes(build_history_teams(spark, source_dir), TEAM_ATTRIBUTES)
+
+
+def build_area_history_as_of(spark: SparkSession, source_dir: str, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
+    """Product areas with their member lists as the area history shows them at an instant."""
+    areas = build_history_areas(spark, source_dir)
+    return valid_at(areas, F.lit(instant).cast("timestamp")).select(
+        "id", "name", "status", "area_type", "members", "version_id", "valid_from", "valid_to"
+    )
