@@ -212,7 +212,6 @@ class SnapshotJob:
     timestamp rules are written to the entity's quarantine; the rest are applied and the
     history is committed as a new version.  Rows quarantined for a NULL, unreadable or
     conflicting modification time still count as present, so their keys stay open.
-    The entities of one run are independent and are applied concurrently.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str = "id"):
@@ -238,14 +237,20 @@ class SnapshotJob:
         apply_step(store, rows, micros, self.key)
         self.report.append((entity, micros, "applied"))
 
+    def _apply_all(self, entity: str, extract: DataFrame, runs: list[int], present: set[int]) -> None:
+        for micros in runs:
+            self._apply(entity, extract, micros, present)
+
     def run(self, extracts: dict[str, DataFrame]) -> DataFrame:
+        """Apply every run, in time order per entity.  Entities share nothing, so each
+        advances through the runs in its own thread; a failure stops only that entity,
+        which resumes from its own last commit when the job is repeated."""
         present = {e: set(run_micros(df)) for e, df in extracts.items()}
         runs = sorted(set().union(*present.values()))
         with ThreadPoolExecutor(max_workers=len(extracts)) as pool:
-            for micros in runs:
-                jobs = [pool.submit(self._apply, e, df, micros, present[e]) for e, df in extracts.items()]
-                for job in jobs:
-                    job.result()
+            jobs = [pool.submit(self._apply_all, e, df, runs, present[e]) for e, df in extracts.items()]
+            for job in jobs:
+                job.result()
         return self.versions()
 
     def versions(self) -> DataFrame:

@@ -85,7 +85,7 @@ def workforce_rebuild(spark: SparkSession, src: Sources, location: str, database
         "area_gender_employment": workforce.area_gender_employment(members, hr),
         "area_role_mix": workforce.area_role_mix(members, hr, src.roles()),
     }
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=len(marts)) as pool:
         jobs = {name: pool.submit(_publish, spark, df, name, database, location) for name, df in marts.items()}
         for name, job in jobs.items():
             built[name] = job.result()
