@@ -18,22 +18,25 @@ Only ids made entirely of wildcards, which match nearly every text, take a theta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LIKE_ESCAPE = "\u0000"  # no escape character in practice: backslashes in ids stay literal
 
 
-def _keep_or_placeholder(candidates: DataFrame, group: list[str], matched: str) -> DataFrame:
-    """Keep matched rows; for a group with no match keep only its first candidate row.
+def _with_placeholders(rows: DataFrame, matched: DataFrame, group: list[str], directory: DataFrame) -> DataFrame:
+    """Matched rows, plus one row with NULL directory columns per input row whose group
+    matched nothing.
 
-    Every row of a group shares the same id list (the list is part of the group key),
-    so copies of one input row have identical match results and each keeps its rows.
+    Every row of a group shares the same id list (the list is part of the group key), so
+    copies of one input row have identical match results.  The groups that matched are
+    de-duplicated (copies collapse map-side) and anti-joined back, so even a very hot
+    group never has to be gathered in one task.
     """
-    w = Window.partitionBy(*group)
-    flagged = candidates.withColumn("_any", F.max(F.col(matched).isNotNull().cast("int")).over(w))
-    keep = F.col(matched).isNotNull() | ((F.col("_any") == 0) & (F.coalesce(F.col("_pos"), F.lit(0)) == 0))
-    return flagged.where(keep).drop("_any")
+    hit_groups = matched.select(*group).distinct()
+    unmatched = rows.join(hit_groups, group, "left_anti")
+    nulls = [F.lit(None).cast(directory.schema[c].dataType).alias(c) for c in directory.columns]
+    return matched.unionByName(unmatched.select(*rows.columns, *nulls))
 
 
 def match_id_list(
@@ -57,10 +60,9 @@ def match_id_list(
 
 
 def _match_exact(df, ids, row_key, directory, dir_key):
-    elems = df.select("*", F.posexplode_outer(F.array_distinct(F.col(ids))).alias("_pos", "_elem"))
-    joined = elems.join(directory, F.col("_elem") == directory[dir_key], "left")
-    kept = _keep_or_placeholder(joined, [*row_key, ids], dir_key)
-    return kept.drop("_pos", "_elem")
+    elems = df.select("*", F.explode(F.array_distinct(F.col(ids))).alias("_elem"))
+    matched = elems.join(directory, F.col("_elem") == directory[dir_key], "inner").drop("_elem")
+    return _with_placeholders(df, matched, [*row_key, ids], directory)
 
 
 def _anchor(col):
@@ -109,11 +111,7 @@ def _match_substring(df, ids, row_key, directory, dir_key):
     matched = parts[0]
     for part in parts[1:]:
         matched = matched.unionByName(part)
-    nulls = [F.lit(None).cast(directory.schema[c].dataType).alias(c) for c in directory.columns]
-    placeholders = rows.select("*", *nulls)
-    both = matched.unionByName(placeholders).withColumn("_pos", F.lit(None).cast("int"))
-    kept = _keep_or_placeholder(both, [*row_key, ids], dir_key)
-    return kept.drop("_pos", "_text")
+    return _with_placeholders(rows, matched, [*row_key, ids], directory).drop("_text")
 
 
 def explode_ids_outer(df: DataFrame, ids: str, directory: DataFrame, dir_key: str = "team_id") -> DataFrame:
