@@ -33,8 +33,9 @@ def _with_placeholders(rows: DataFrame, matched: DataFrame, group: list[str], di
     de-duplicated (copies collapse map-side) and anti-joined back, so even a very hot
     group never has to be gathered in one task.
     """
-    hit_groups = matched.select(*group).distinct()
-    unmatched = rows.join(hit_groups, group, "left_anti")
+    hit_groups = matched.select(*[F.col(c).alias(f"_hit{i}") for i, c in enumerate(group)]).distinct()
+    same_group = [rows[c].eqNullSafe(hit_groups[f"_hit{i}"]) for i, c in enumerate(group)]
+    unmatched = rows.join(hit_groups, same_group, "left_anti")
     nulls = [F.lit(None).cast(directory.schema[c].dataType).alias(c) for c in directory.columns]
     return matched.unionByName(unmatched.select(*rows.columns, *nulls))
 

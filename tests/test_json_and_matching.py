@@ -65,3 +65,11 @@ def test_wildcard_only_id_matches_every_list(spark):
     out = match_id_list(docs, "team_ids", ["doc_id"], teams, mode="substring")
     got = sorted((r.doc_id, r.team_id) for r in out.collect())
     assert got == sorted([("d1", "%"), ("d1", "t1"), ("d2", "%"), ("d3", None)], key=repr)
+
+
+def test_rows_without_key_still_get_one_result_each(spark):
+    docs = spark.createDataFrame([(None, ["t1"]), (None, ["zz"])], "doc_id string, team_ids array<string>")
+    teams = spark.createDataFrame([("t1", "A")], "team_id string, team_name string")
+    for mode in ("exact", "substring"):
+        got = sorted((r.team_ids[0], r.team_id) for r in match_id_list(docs, "team_ids", ["doc_id"], teams, mode=mode).collect())
+        assert got == sorted([("t1", "t1"), ("zz", None)], key=repr), mode
