@@ -59,7 +59,12 @@ def materialize_table(
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a named view; its plan runs each time the view is read."""
+    """Publish ``df`` as a named view; its plan runs each time the view is read.
+
+    The view keeps the plan, including the source file listing taken when it was
+    published: changed file contents are read, but files added to a source afterwards
+    are seen only once the view is published again (publishing only plans, it is cheap).
+    """
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
