@@ -168,3 +168,16 @@ def test_columns_added_later_reach_history(spark):
         for r in store.read_history().collect()
     )
     assert got == [("k1", 1, 15, None), ("k1", 15, None, "K1"), ("k2", 1, None, None)]
+
+
+def test_snapshot_job_quarantines_rows(spark, sf_small):
+    extracts = {e: spark.read.parquet(os.path.join(sf_small, f"{t}.parquet")) for e, t in history.ENTITY_TABLES.items()}
+    job = history.SnapshotJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    job.run(extracts)
+    expected = history.validation_reasons(extracts["team"]).where("reason is not null")
+    stored = job.quarantine["team"]
+    folders = [path for _, _, path in stored._committed()]
+    assert len(folders) == len(history.run_micros(extracts["team"]))
+    got = spark.read.parquet(*folders)
+    cols = ["id", "extracted_at", "modified", "reason"]
+    assert same_rows(spark_rows(got.select(cols)), spark_rows(expected.select(cols)))
