@@ -271,11 +271,14 @@ def activity_systems_text(activities: DataFrame) -> DataFrame:
 
 
 def linked_documents_sorted(links: DataFrame, documents: DataFrame) -> DataFrame:
-    """Distinct links with document numbers, sorted by number text descending (NULLs last)."""
+    """Distinct links with document numbers, sorted by number text descending (NULLs last).
+
+    The ids after it let Spark split the many links without a number over several tasks.
+    """
     pairs = links.select("activity_id", "doc_id").distinct()
     docs = active(documents).select(F.col("doc_id").alias("_doc_key"), doc_no("number").alias("doc_no"))
     joined = pairs.join(docs, pairs["doc_id"] == docs["_doc_key"], "left")
-    return joined.select("activity_id", "doc_id", "doc_no").orderBy(F.col("doc_no").desc_nulls_last())
+    return joined.select("activity_id", "doc_id", "doc_no").orderBy(F.col("doc_no").desc_nulls_last(), "activity_id", "doc_id")
 
 
 def criteria_per_document(answers: DataFrame) -> DataFrame:

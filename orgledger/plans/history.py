@@ -198,10 +198,20 @@ def validation_reasons(rows: DataFrame, key: str = "id", modified: str = "modifi
     return flagged.withColumn("reason", reason).drop("_copies")
 
 
+def quarantine_rows(rows: DataFrame, store: VersionedStore, run_time: int | None = None, key: str = "id") -> DataFrame:
+    """Write the distinct rows that break a rule to ``store``, with their ``reason``; returns them.
+
+    An extract without any row fails: applied, it would close every open version.
+    """
+    if rows.isEmpty():
+        raise ValueError("the extract has no rows")
+    return store.commit(validation_reasons(rows, key).where(F.col("reason").isNotNull()), run_time)
+
+
 def build_validate_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Team extract rows breaking the key and timestamp rules, with the first rule broken."""
-    checked = validation_reasons(read_table(spark, source_dir, "team_extract"))
-    return checked.where(F.col("reason").isNotNull()).select("id", RUN_COL, "modified", "reason")
+    store = VersionedStore(spark, scratch_folder(spark, "quarantine"))
+    return quarantine_rows(read_table(spark, source_dir, "team_extract"), store).select("id", RUN_COL, "modified", "reason")
 
 
 class SnapshotJob:
@@ -232,8 +242,7 @@ class SnapshotJob:
             self.report.append((entity, micros, "rejected"))
             return
         rows = rows_of_run(extract, micros)
-        reasons = validation_reasons(rows, self.key)
-        self.quarantine[entity].commit(reasons.where(F.col("reason").isNotNull()), micros)
+        quarantine_rows(rows, self.quarantine[entity], micros, self.key)
         apply_step(store, rows, micros, self.key)
         self.report.append((entity, micros, "applied"))
 

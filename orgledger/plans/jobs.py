@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgledger.plans import compliance, workforce
+from orgledger.plans import workforce
 from orgledger.plans.directory import Sources, current_directory, current_memberships
 from orgledger.session import scratch_folder
 from orgledger.sources.publish import materialize_table, materialize_view
 
 MART_DATABASE = "workforce_marts"
+VIEW_DIR = Path(__file__).resolve().parent / "views"
+COMPLIANCE_VIEWS = ("document_criteria", "activity_document_links", "activity_rollup")
 
 TABLE_DESCRIPTIONS = {
     "team_directory": "Every team of the current directory extract with its area, any status.",
@@ -96,19 +99,11 @@ def workforce_rebuild(spark: SparkSession, src: Sources, location: str, database
     return reduce(DataFrame.unionByName, counts)
 
 
-def compliance_views_publish(src: Sources) -> DataFrame:
+def compliance_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the three compliance reports as views; returns (view_name, row_count)."""
-    directory = current_directory(src)
-    docs, answers = src.table("compliance_docs"), src.table("criterion_answers")
-    acts, links = src.table("processing_activities"), src.table("doc_activity_links")
-    views = {
-        "document_criteria": compliance.document_criteria(docs, answers, directory),
-        "activity_document_links": compliance.activity_document_links(acts, links, docs, directory),
-        "activity_rollup": compliance.activity_rollup(acts, links, docs, directory),
-    }
     counts = []
-    for name, df in views.items():
-        view = materialize_view(df, name)
+    for name in COMPLIANCE_VIEWS:
+        view = materialize_view(spark, name, (VIEW_DIR / f"{name}.sql").read_text(), source_dir)
         counts.append(view.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
 
@@ -118,7 +113,7 @@ def build_workforce_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_compliance_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    return compliance_views_publish(Sources(spark, source_dir))
+    return compliance_views_publish(spark, source_dir)
 
 
 def build_publish_team_directory(spark: SparkSession, source_dir: str) -> DataFrame:

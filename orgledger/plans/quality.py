@@ -70,11 +70,11 @@ def run_summary(extract: DataFrame, source: str, key: str = "id", run_col: str =
     """Per run of one extract table: rows, ids, exact repeats, NULL modification times,
     and ids new or gone compared with the table's previous run.
 
-    One aggregation over whole rows gives each distinct row with its multiplicity, from
-    which all counts of a run follow.  Turnover uses a window over one id's runs
+    Rows of one run that share an id are copies, so one aggregation by run and id, without
+    the other columns, gives every count of a run.  Turnover uses a window over one id's runs
     (``lag``/``lead`` of the run number), so no id list is joined against another.
     """
-    copies = extract.groupBy(*extract.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = extract.groupBy(run_col, key).agg(F.count(F.lit(1)).alias("_n"), F.max("modified").alias("modified"))
     stats = copies.groupBy(run_col).agg(
         F.sum("_n").alias("row_count"),
         F.count_distinct(key).alias("ids"),

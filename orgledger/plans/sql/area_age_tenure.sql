@@ -48,8 +48,8 @@ m AS (
            area_name, area_type, start_date, level
     FROM m_ids
 ),
-d AS (SELECT area_name, person_key, date_diff('day', start_date, DATE '2025-01-01') / 365.0 AS years FROM m)
-SELECT d.area_name, h.age_band, round(avg(d.years), 0) AS avg_tenure_years, round(sum(d.years), 0) AS sum_tenure_years,
+d AS (SELECT area_name, person_key, date_diff('day', start_date, DATE '2025-01-01') AS days FROM m)
+SELECT d.area_name, h.age_band, round(sum(d.days) / (count(d.days) * 365), 0) AS avg_tenure_years, round(sum(d.days) / 365, 0) AS sum_tenure_years,
        count(DISTINCT d.person_key) AS headcount
 FROM d LEFT JOIN (SELECT * FROM hr_records WHERE person_key IS NOT NULL) h ON h.person_key = d.person_key
 GROUP BY ALL

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgledger.operators.members import member_entries
-from orgledger.plans.directory import Sources, membership_rows
+from orgledger.plans.directory import AREA_COLUMNS, PERSON_COLUMNS, TEAM_COLUMNS, Sources, membership_rows
 from orgledger.sources.tables import RUN_COL, numbered_runs
 
 
@@ -37,12 +37,13 @@ def _two_latest(df: DataFrame, run_col: str = RUN_COL):
 
 
 def membership_changes_latest_run(teams: DataFrame, run_col: str = RUN_COL) -> DataFrame:
+    """Who joined or left a team between the two latest runs; with one run everyone joined."""
     previous, latest = _two_latest(teams, run_col)
     pairs = team_member_pairs(teams.where((F.col(run_col) == latest) | (F.col(run_col) == previous)), run_col)
     per_pair = pairs.groupBy("team_id", "person_key").agg(
         F.max(F.when(F.col(run_col) == previous, F.col("team_name"))).alias("_name_before"),
         F.max(F.when(F.col(run_col) == latest, F.col("team_name"))).alias("_name_after"),
-        F.max((F.col(run_col) == previous).cast("int")).alias("_before"),
+        F.max(F.coalesce((F.col(run_col) == previous).cast("int"), F.lit(0))).alias("_before"),
         F.max((F.col(run_col) == latest).cast("int")).alias("_after"),
     )
     changed = per_pair.where(F.col("_before") != F.col("_after"))
@@ -79,7 +80,11 @@ def history_changes_between_runs(teams: DataFrame, run_col: str = RUN_COL) -> Da
 
 def headcount_by_area_per_run(teams: DataFrame, areas: DataFrame, persons: DataFrame, run_col: str = RUN_COL) -> DataFrame:
     """Distinct persons per active area and run, applying the membership rules within each run."""
-    rows = membership_rows(teams.distinct(), areas.distinct(), persons.distinct(), run_col=run_col, with_roles=False)
+    teams, areas, persons = (
+        df.select(run_col, *columns).distinct()
+        for df, columns in ((teams, TEAM_COLUMNS), (areas, AREA_COLUMNS), (persons, PERSON_COLUMNS))
+    )
+    rows = membership_rows(teams, areas, persons, run_col=run_col, with_roles=False)
     return rows.groupBy(run_col, "area_id").agg(
         F.max("area_name").alias("area_name"), F.count_distinct("person_key").alias("headcount")
     )

@@ -60,16 +60,12 @@ def team_tenure(memberships: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
 
 
 def area_age_tenure(memberships: DataFrame, hr: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Tenure in whole years (per-row years, then aggregated) and distinct persons per area and age band."""
-    years = memberships.select(
-        "area_name",
-        "person_key",
-        (tenure_days("start_date", as_of) / F.lit(float(DAYS_PER_YEAR))).alias("years"),
-    )
-    joined = years.join(_hr(hr, "age_band"), "person_key", "left")
+    """Tenure in whole years (whole days summed and divided once, so an exact half rounds up) and distinct persons per area and age band."""
+    days = memberships.select("area_name", "person_key", tenure_days("start_date", as_of).alias("days"))
+    joined = days.join(_hr(hr, "age_band"), "person_key", "left")
     return joined.groupBy("area_name", "age_band").agg(
-        F.round(F.avg("years"), 0).alias("avg_tenure_years"),
-        F.round(F.sum("years"), 0).alias("sum_tenure_years"),
+        F.round(F.sum("days") / (F.count("days") * DAYS_PER_YEAR), 0).alias("avg_tenure_years"),
+        F.round(F.sum("days") / DAYS_PER_YEAR, 0).alias("sum_tenure_years"),
         F.count_distinct("person_key").alias("headcount"),
     )
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgledger.sources.store import VersionedStore
+from orgledger.sources.tables import table_path
 
 
 def _quote(name: str) -> str:
@@ -31,12 +34,12 @@ def materialize_table(
     description: str = "",
     column_comments: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Replace ``table`` with the rows of ``df``.
+    """Replace ``table`` with the rows, columns and descriptions of ``df``.
 
     The rows go to a new folder under ``location``; only after that write has committed
-    is the table pointed at it, so a failed build leaves the previous version readable
-    and a reader never sees half a table.  Table and column descriptions are stored in
-    the catalog.  Returns the table as read back.
+    is the table's catalog entry replaced, so a failed build leaves the previous version
+    readable and a reader never sees half a table.  The table is external: dropping the old
+    entry removes no data.  Returns the table as read back.
     """
     store = VersionedStore(spark, location)
     folder = store.begin()
@@ -47,26 +50,20 @@ def materialize_table(
     schema = with_comments(written, column_comments or {}).schema
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(table.rsplit('.', 1)[0])}")
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{folder}'")
-        spark.sql(f"REFRESH TABLE {_quote(table)}")
-        if description:
-            escaped = description.replace("'", "\\'")
-            spark.sql(f"COMMENT ON TABLE {_quote(table)} IS '{escaped}'")
-    else:
-        spark.catalog.createTable(table, path=folder, source="parquet", schema=schema, description=description)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema, description=description)
     return spark.table(table)
 
 
-def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a named view; its plan runs each time the view is read.
+def materialize_view(spark: SparkSession, name: str, query: str, source_dir: str) -> DataFrame:
+    """Publish a query as a view that reads the source tables anew each time it is read.
 
-    The view keeps the plan, including the source file listing taken when it was
-    published: changed file contents are read, but files added to a source afterwards
-    are seen only once the view is published again (publishing only plans, it is cheap).
+    ``query`` is Spark SQL that names tables as ``{table}``.  The view keeps its text, not a
+    plan, so files that are added or replaced later are seen without publishing it again.
     """
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    tables = {t: f"parquet.`{table_path(source_dir, t)}`" for t in re.findall(r"\{(\w+)\}", query)}
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} AS {query.format(**tables)}")
+    return spark.table(name)
 
 
 def table_description(spark: SparkSession, table: str) -> tuple[str | None, dict[str, str]]:

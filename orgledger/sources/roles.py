@@ -25,12 +25,10 @@ def role_codes_checked(roles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(by_code).alias("_codes"),
         F.count(F.lit(1)).over(by_name).alias("_names"),
     )
-    guard = F.assert_true(
-        (F.col("_codes") == 1) & (F.col("_names") == 1), "role_codes: code or display name repeated"
-    )
-    return checked.select(
-        F.coalesce(guard.cast("string"), F.col("code")).alias("code"), "role", "role_type"
-    )
+    unique = (F.col("_codes") == 1) & (F.col("_names") == 1)
+    # A filter holds whichever columns are read afterwards, and for a count too.
+    guard = F.assert_true(unique, "role_codes: code or display name repeated").isNull()
+    return checked.where(guard).select("code", "role", "role_type")
 
 
 ROLE_SCHEMA = T.StructType(

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from orgledger.plans import directory, jobs
+from orgledger.plans import compliance, directory, jobs
 from orgledger.sources.publish import materialize_table, table_description
 from tests.compare import same_rows, spark_rows
 
@@ -46,3 +46,35 @@ def test_compliance_views_are_registered(spark, sf_small):
     assert set(counts) == {"document_criteria", "activity_document_links", "activity_rollup"}
     for name, n in counts.items():
         assert spark.table(name).count() == n
+        report = getattr(compliance, f"build_{name}")(spark, sf_small)
+        assert same_rows(spark_rows(spark.table(name)), spark_rows(report.select(spark.table(name).columns))), name
+
+
+def test_views_follow_their_tables(spark, sf_tiny):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = ("compliance_docs", "criterion_answers", "processing_activities", "doc_activity_links", "team_extract", "area_extract")
+    for table in tables:
+        spark.read.parquet(f"{sf_tiny}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+
+    def counts():
+        return {name: spark.table(name).count() for name in jobs.COMPLIANCE_VIEWS}
+
+    jobs.build_compliance_views_publish(spark, folder)
+    before = counts()
+    for table, change in (("criterion_answers", {}), ("processing_activities", {"activity_id": F.concat(F.lit("new-"), "activity_id")})):
+        spark.read.parquet(f"{sf_tiny}/{table}.parquet").withColumns(change).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    added = counts()
+    assert added["document_criteria"] == 2 * before["document_criteria"]
+    assert added["activity_document_links"] > before["activity_document_links"] and added["activity_rollup"] == 2 * before["activity_rollup"]
+    for table in ("criterion_answers", "processing_activities"):
+        spark.read.parquet(f"{sf_tiny}/{table}.parquet").limit(0).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
+    assert set(counts().values()) == {0}
+
+
+def test_replacing_a_table_replaces_columns_and_comments(spark):
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    old, new = spark.createDataFrame([(1, 2)], "a int, b int"), spark.createDataFrame([("x", 3)], "a string, c int")
+    materialize_table(spark, old, "publish_tests.replaced", location, "old", {"a": "old a", "b": "old b"})
+    table = materialize_table(spark, new, "publish_tests.replaced", location, "new", {"c": "new c"})
+    assert table.columns == ["a", "c"] and [tuple(r) for r in table.collect()] == [("x", 3)]
+    assert table_description(spark, "publish_tests.replaced") == ("new", {"a": None, "c": "new c"})

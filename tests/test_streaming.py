@@ -6,11 +6,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from orgledger.plans import compliance, trends
+from orgledger.plans.history import build_entity_history
 from orgledger.streaming.answers_stream import stream_latest_answers
 from orgledger.streaming.headcount_stream import stream_area_headcount
+from orgledger.streaming.history_stream import stream_history
 from orgledger.streaming.links_stream import link_progress, stream_link_progress
 from tests.compare import diff, same_rows, spark_rows
 
@@ -61,3 +64,31 @@ def test_area_headcount_out_of_order(spark, sf_small):
     cols = ["extracted_at", "area_id", "area_name", "headcount"]
     got, want = spark_rows(result.select(cols)), spark_rows(expected.select(cols))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_history_waits_for_complete_runs(spark, sf_tiny):
+    """Every run arrives in three files, one per batch, with a stop in the middle of a run."""
+    teams = spark.read.parquet(os.path.join(sf_tiny, "team_extract.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs = [r[0] for r in teams.select("extracted_at").distinct().orderBy("extracted_at").collect()][:3]
+
+    def deliver(run: int, part: int) -> None:
+        rows = teams.where((F.col("extracted_at") == F.lit(runs[run])) & (F.pmod(F.xxhash64("id"), F.lit(3)) == part))
+        rows.coalesce(1).write.parquet(f"{folder}/in/part={run}-{part}")
+
+    def history(delivered: bool):
+        return stream_history(spark, f"{folder}/in/part=*", f"{folder}/job", max_files=1, delivered=lambda micros: delivered)
+
+    for run, part in ((0, 0), (0, 1), (0, 2), (1, 0)):
+        deliver(run, part)
+    history(delivered=False)
+    for run, part in ((1, 1), (1, 2), (2, 0), (2, 1), (2, 2)):
+        deliver(run, part)
+    streamed = history(delivered=True)
+    columns = ["id", "version_id", "valid_from", "valid_to"]
+    expected = build_entity_history(spark, teams.where(F.col("extracted_at") <= F.lit(runs[2])), f"{folder}/batch")
+    got, want = spark_rows(streamed.select(columns)), spark_rows(expected.select(columns))
+    assert same_rows(got, want), diff(got, want)
+    teams.where(F.col("extracted_at") == F.lit(runs[1])).limit(1).write.parquet(f"{folder}/in/part=late")
+    with pytest.raises(Exception, match="applied already"):
+        history(delivered=True)

@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
-from orgledger.plans.history import validation_reasons
+from orgledger.plans.history import quarantine_rows, validation_reasons
 from orgledger.sources.roles import load_seed_csv, role_codes_checked
+from orgledger.sources.store import VersionedStore
 from orgledger.sources.staging import stage_with_timestamp
 
 RUN = dt.datetime(2024, 9, 2, tzinfo=dt.timezone.utc)
@@ -47,6 +48,19 @@ def test_role_codes_must_be_unique(spark):
     repeated = spark.createDataFrame([("a", "A", "T"), ("b", "A", "T")], "code string, role string, role_type string")
     with pytest.raises(Exception):
         role_codes_checked(repeated).collect()
+    with pytest.raises(Exception):
+        role_codes_checked(repeated).count()
+    with pytest.raises(Exception):
+        role_codes_checked(repeated).select("role", "role_type").collect()
+
+
+def test_an_empty_extract_fails_and_quarantine_is_stored(spark, tmp_path):
+    schema = "id string, modified string, extracted_at timestamp"
+    store = VersionedStore(spark, str(tmp_path))
+    with pytest.raises(ValueError):
+        quarantine_rows(spark.createDataFrame([], schema), store)
+    quarantine_rows(spark.createDataFrame([("a", None, RUN), ("b", "2024-01-01T00:00:00", RUN)], schema), store)
+    assert [(r.id, r.reason) for r in store.read_latest().collect()] == [("a", "null_modified")]
 
 
 def test_seed_csv_keeps_text(spark, tmp_path):
