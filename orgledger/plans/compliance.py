@@ -27,7 +27,7 @@ from orgledger.functions.labels import (
     sorted_distinct_text,
 )
 from orgledger.operators.matching import explode_ids_outer, match_id_list, team_names_by_list
-from orgledger.plans.directory import Sources, current_directory
+from orgledger.plans.directory import TEAM_LEVEL, Sources, current_directory, current_memberships
 
 DOCUMENT_CRITERIA_COLUMNS = (
     "doc_no",
@@ -421,6 +421,25 @@ def document_answer_coverage(documents: DataFrame, answers: DataFrame) -> DataFr
     )
 
 
+def compliance_follow_up(
+    documents: DataFrame, answers: DataFrame, directory: DataFrame, memberships: DataFrame, leading: str = "Leadership"
+) -> DataFrame:
+    """Whom to ask about each active document with open criteria: its teams and their leaders.
+
+    ``memberships`` has the team ids of its rows.  A team without a leader and a document
+    without a known team stay, with NULLs.
+    """
+    open_docs = document_answer_coverage(documents, answers).where("open_criteria > 0").select("doc_id", "doc_no", "open_criteria")
+    owners = active(documents).select("doc_id", F.explode("team_ids").alias("team_id")).distinct()
+    teams = owners.join(directory.select("team_id", "team_name", "area_name"), "team_id")
+    leads = (F.col("role_type") == leading) | (F.col("role_type2") == leading)
+    leaders = memberships.where((F.col("level") == TEAM_LEVEL) & leads).select("team_id", "person_key", "person_name").distinct()
+    contacts = teams.join(leaders, "team_id", "left")
+    return open_docs.join(contacts, "doc_id", "left").select(
+        "doc_id", "doc_no", "open_criteria", "team_id", "team_name", "area_name", "person_key", "person_name"
+    )
+
+
 def compliance_progress_by_department(activities: DataFrame, links: DataFrame) -> DataFrame:
     acts = active(activities).select("activity_id", "department")
     rows = links.distinct().join(acts, "activity_id", "inner")
@@ -556,6 +575,13 @@ def build_document_answer_coverage(spark: SparkSession, source_dir: str) -> Data
     return document_answer_coverage(src.table("compliance_docs"), src.table("criterion_answers"))
 
 
+def build_compliance_follow_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active documents with open criteria, their owning teams and the leaders to contact."""
+    src = Sources(spark, source_dir)
+    members = current_memberships(src, with_ids=True)
+    return compliance_follow_up(src.table("compliance_docs"), src.table("criterion_answers"), current_directory(src), members)
+
+
 def build_compliance_progress_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct document links of active activities summed per activity department."""
     src = Sources(spark, source_dir)

@@ -24,7 +24,8 @@ REPORTS = [
 
 
 def executed(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
+    """The plan as it ran, with what adaptive execution made of it."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
