@@ -11,7 +11,7 @@ from orgledger.sources.tables import table_path
 from orgledger.streaming.common import Landing, file_stream, replace_keys, run_to_end
 
 COUNTERS = ("n_relevant", "n_documented", "n_in_progress", "n_not_started")
-LANDING_BUCKETS = 64
+DEFAULT_BUCKETS = 64
 
 
 def link_progress(links: DataFrame) -> DataFrame:
@@ -22,26 +22,31 @@ def link_progress(links: DataFrame) -> DataFrame:
     )
 
 
-def stream_link_progress(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
-    """Streaming de-duplication of exact repeats (state keeps every distinct row seen),
-    landing of the new distinct rows by activity bucket, and a recompute of the
-    activities a batch touches from their buckets only."""
+def stream_link_progress(
+    spark: SparkSession, source: str, root: str, max_files: int | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Lands the links by activity bucket, and recomputes the activities that a batch touches
+    from their buckets only.
+
+    Exact repeats count once, since landed rows are read as distinct ones; the stream itself
+    keeps no state.  ``buckets`` must stay the same for one ``root``: choose enough for a
+    batch to touch few of them.
+    """
     stream = file_stream(spark, source, max_files)
-    distinct = stream.dropDuplicates()
     landing = Landing(spark, f"{root}/landing", ["bucket"])
     store = VersionedStore(spark, f"{root}/result")
-    bucket = F.pmod(F.xxhash64("activity_id"), F.lit(LANDING_BUCKETS))
+    bucket = F.pmod(F.xxhash64("activity_id"), F.lit(buckets))
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
-        buckets = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
-        if not buckets:
+        touched_buckets = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
+        if not touched_buckets:
             return
         landing.add(batch.withColumn("bucket", bucket))
         touched = batch.select("activity_id").distinct()
-        scope = landing.read("bucket", buckets).drop("bucket").join(touched, "activity_id", "left_semi")
+        scope = landing.read("bucket", touched_buckets).drop("bucket").join(touched, "activity_id", "left_semi")
         replace_keys(store, link_progress(scope), ["activity_id"])
 
-    run_to_end(distinct.writeStream.outputMode("append").foreachBatch(recompute), f"{root}/checkpoint")
+    run_to_end(stream.writeStream.outputMode("append").foreachBatch(recompute), f"{root}/checkpoint")
     return store.read_latest()
 
 
