@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from operator import and_, or_
 
 import numpy as np
@@ -34,7 +35,7 @@ def fingerprint(text: bytes | None, shingle: int = 3) -> int:
     shingles = map(b" ".join, zip(*[words[i:] for i in range(shingle)])) if len(words) > shingle else iter([b" ".join(words)])
     total, n = np.zeros(BITS, dtype=np.int64), max(1, len(words) - shingle + 1)
     for start in range(0, n, AT_ONCE):
-        hashes = np.array([xxhash.xxh64_intdigest(s, SEED) for s, _ in zip(shingles, range(min(AT_ONCE, n - start)))], dtype=">u8")
+        hashes = np.array([xxhash.xxh64_intdigest(s, SEED) for s in islice(shingles, AT_ONCE)], dtype=">u8")
         total += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int32)
     return int.from_bytes(np.packbits(2 * total > n).tobytes(), "big", signed=True)
 

@@ -2,6 +2,7 @@ import random
 
 import xxhash
 
+from orgledger.llm import simhash
 from orgledger.llm.simhash import fingerprint, near_duplicates, near_links
 
 from .conftest import table
@@ -19,6 +20,13 @@ def test_fingerprints():
     assert [fingerprint(t and t.encode()) % 2**64 for t in texts] == [plain_fingerprint(t) for t in texts]
 
 
+def test_long_texts_lose_no_shingle_between_parts(monkeypatch):
+    monkeypatch.setattr(simhash, "AT_ONCE", 7)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefghij", k=n)) for n in range(1, 60)]
+    assert [fingerprint(t.encode()) % 2**64 for t in texts] == [plain_fingerprint(t) for t in texts]
+
+
 def test_links_equal_all_pairs_within_the_distance(spark):
     rng = random.Random(3)
     prints = {0, 2**64 - 1}
