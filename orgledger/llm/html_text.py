@@ -158,7 +158,7 @@ def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The main text of one page, a line for each block; empty if there is none.
+    """The main text of one page, with an empty line between blocks; empty if there is none.
 
     A line's density is its text outside links for each tag in it.  The densities are
     smoothed, so that a short paragraph gains from its neighbours, and clustered by a
@@ -179,7 +179,7 @@ def main_text(html: str | None) -> str:
     kept = [line[3] in dense for line in lines]
     for i in range(len(lines) - 2, -1, -1):
         kept[i] = kept[i] or lines[i][4] and kept[i + 1]
-    return "\n".join(line[0] for line, keep in zip(lines, kept) if keep)
+    return "\n\n".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 
 @F.pandas_udf(StringType())

@@ -14,12 +14,12 @@ FURNITURE = f"""<!DOCTYPE html><html><head><title>Site</title><style>p > b</styl
 
 def test_article_without_furniture():
     story = f"<article><header><h1>Title</h1></header><p>{PARAGRAPH}<p>No.<div class='ad'>{PARAGRAPH}</div><ul><li>one<li>t<b>w</b>o</ul></article>"
-    assert main_text(FURNITURE.format(story)) == f"Title\n{PARAGRAPH}\nNo.\none\ntwo"
+    assert main_text(FURNITURE.format(story)) == f"Title\n\n{PARAGRAPH}\n\nNo.\n\none\n\ntwo"
 
 
 def test_plain_divisions():
     story = f"<div class='page'><h2>Title</h2><div>{PARAGRAPH}<br>{PARAGRAPH}<p>Short.</p></div></div>"
-    assert main_text(FURNITURE.format(story)) == f"Title\n{PARAGRAPH} {PARAGRAPH}\nShort."
+    assert main_text(FURNITURE.format(story)) == f"Title\n\n{PARAGRAPH} {PARAGRAPH}\n\nShort."
 
 
 def test_references_and_white_space():
@@ -27,17 +27,17 @@ def test_references_and_white_space():
 
 
 def test_broken_markup():
-    assert main_text(f"<article><p><b>Title<br><p>{PARAGRAPH}</i></p></article><footer>end") == f"Title\n{PARAGRAPH}"
+    assert main_text(f"<article><p><b>Title<br><p>{PARAGRAPH}</i></p></article><footer>end") == f"Title\n\n{PARAGRAPH}"
     assert main_text("no markup at all") == "no markup at all"
 
 
 def test_pages_without_text(spark):
     rows = [(1, None), (2, ""), (3, "<nav>menu</nav>"), (4, "<p>text</p>" * 3), (5, "<div><a>only</a> <a>links</a></div>")]
     df = spark.createDataFrame(rows, "page_id long, html string")
-    assert [r[0] for r in df.select(extract_main_text(df.html)).collect()] == ["", "", "", "text\ntext\ntext", ""]
+    assert [r[0] for r in df.select(extract_main_text(df.html)).collect()] == ["", "", "", "text\n\ntext\n\ntext", ""]
     assert df.limit(0).select(extract_main_text(df.html)).collect() == []
 
 
 def test_a_very_long_page():
-    assert main_text("<article>" + f"<p>{PARAGRAPH}</p>" * 20_000).count("\n") == 19_999
+    assert main_text("<article>" + f"<p>{PARAGRAPH}</p>" * 20_000).count("\n\n") == 19_999
     assert main_text("<div>" * 5000 + PARAGRAPH) == PARAGRAPH
