@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count
 from zlib import crc32
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from orgledger.llm.tokens import TextEncoder
 
+#: The string that the vocabulary's own tokenizer reads as one id.
+SPECIAL = {"<|endoftext|>": 50256}
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -57,11 +59,11 @@ def windows_within(sizes: Sequence[int], capacity: int) -> list[list[int]]:
         k += 1
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity: int = 2048, piece: int = 512, block: int = 1 << 18, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity: int = 2048, piece: int = 512, block: int = 1 << 18, doc_id: str = "doc_id", text: str = "text", special: Mapping[str, int] = SPECIAL) -> DataFrame:
     """Where every piece of every document lies in sequences of at most ``capacity`` tokens.
 
-    A document is its text's ids from the file ``vocabulary``, then ``end_id``; a null text is
-    empty.  Documents are cut: what fills a sequence becomes one, and the rest is cut into
+    A document is its text's ids from the file ``vocabulary``, with one id for each ``special``
+    string in it, then ``end_id``; a null text is empty.  Documents are cut: what fills a sequence becomes one, and the rest is cut into
     pieces of at most ``piece`` tokens.  Each ``block`` of tokens is dealt into windows with
     :func:`windows_within`; smaller pieces give fuller windows.  Returns ``doc_id``, ``start``
     (tokens of the document before the piece), ``length``, ``ids_crc32``, ``doc_tokens``,
@@ -74,7 +76,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, capacity:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = TextEncoder(vocabulary, special)
         sequence = count(TaskContext.get().partitionId() << 33)
         waiting, tokens = [], 0
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Mapping
 
 import tiktoken
 
@@ -15,12 +16,15 @@ RUN = re.compile(r"\s\s")
 
 
 class TextEncoder:
-    """Encodes texts with a file of base64 tokens and ranks; special tokens are plain text."""
+    """Encodes texts with a file of base64 tokens and ranks.
 
-    def __init__(self, path: str):
+    ``special`` names strings that are one id wherever they occur in a text.
+    """
+
+    def __init__(self, path: str, special: Mapping[str, int] | None = None):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._any, self._single = (tiktoken.Encoding(p, pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (SPLIT, SINGLE_SPACES))
+        self._any, self._single = (tiktoken.Encoding(p, pat_str=p, mergeable_ranks=ranks, special_tokens=dict(special or {})) for p in (SPLIT, SINGLE_SPACES))
 
     def encode(self, text: str) -> list[int]:
-        return (self._any if RUN.search(text) else self._single).encode_ordinary(text)
+        return (self._any if RUN.search(text) else self._single).encode(text, allowed_special="all")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from orgledger.llm.packing import differencing, pack_documents, windows_within
+from orgledger.llm.packing import SPECIAL, differencing, pack_documents, windows_within
 from orgledger.llm.queries import vocabulary_path
 from orgledger.llm.tokens import TextEncoder
 
@@ -26,7 +26,8 @@ def test_ids_equal_the_tokenizer_library(tokenizer, sf_small):
     rng = random.Random(1)
     texts = ["".join(rng.choices(" \n\ta.é1'ts$\u3000\xa0", k=rng.randint(0, 14))) for _ in range(5000)]
     texts += [t for t in islice(pq.read_table(os.path.join(sf_small, "documents.parquet"))["text"].to_pylist(), 300) if t]
-    encoder = TextEncoder(vocabulary_path())
+    texts += ["<|endoftext|>", "a <|endoftext|>  <|endoftext|>\n b", "<|endoftext"]
+    encoder = TextEncoder(vocabulary_path(), SPECIAL)
     assert [encoder.encode(t) for t in texts] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
@@ -49,7 +50,6 @@ def test_pieces_cover_every_document(spark, tokenizer):
     texts = {1: None, 2: "", 3: "word " * 9000, 4: "a  b\n c <|endoftext|>", 5: "short"} | {i: f"text {i} " * (i % 90) for i in range(6, 400)}
     rows = [*texts.items(), (5, "short")]
     pieces = pack_documents(table(spark, "doc_id long, text string", rows, length="old").repartition(2), vocabulary_path()).collect()
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         by_doc[p.doc_id].append(p)
