@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgledger.operators.scd2 import valid_at
 from orgledger.plans.compliance import active
+from orgledger.plans import workforce
 from orgledger.plans.directory import MEMBERSHIP_COLUMNS, Sources, memberships_with_ids
 from orgledger.plans.history import AS_OF_INSTANT, build_history_areas, build_history_persons, build_history_teams
+from orgledger.session import scratch_folder
+from orgledger.sources.store import VersionedStore
 
 HR_ATTRIBUTES = ("gender", "age_band", "employment_type")
+REPORT_DATES = (dt.date(2024, 9, 15), dt.date(2024, 10, 1), dt.date(2024, 10, 15))
+REPORT_COLUMNS = ("team_name", "area_name", "level", "role_type", "gender", "age_band", "employment_type", "headcount", "avg_tenure_years", "sum_tenure_years")
 CRITERION = ("doc_id", "requirement_no", "criterion_id")
 
 
@@ -40,6 +46,41 @@ def hr_history(changes: DataFrame) -> DataFrame:
     return starts.select("person_key", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), "now.*")
 
 
+def workforce_reports(memberships: DataFrame, hr: DataFrame, roles: DataFrame, as_of: dt.date) -> DataFrame:
+    """The workforce marts of one day as one table: ``report_date``, ``mart`` and the columns of all marts."""
+    marts = {
+        "team_headcount_by_gender": workforce.team_headcount_by_gender(memberships, hr),
+        "team_headcount_by_age": workforce.team_headcount_by_age(memberships, hr),
+        "team_headcount_by_employment": workforce.team_headcount_by_employment(memberships, hr),
+        "team_tenure": workforce.team_tenure(memberships, as_of),
+        "area_age_tenure": workforce.area_age_tenure(memberships, hr, as_of),
+        "area_gender_employment": workforce.area_gender_employment(memberships, hr),
+        "area_role_mix": workforce.area_role_mix(memberships, hr, roles),
+    }
+    rows = [mart.select(F.lit(as_of).alias("report_date"), F.lit(name).alias("mart"), "*") for name, mart in marts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).select("report_date", "mart", *REPORT_COLUMNS)
+
+
+class PastReports:
+    """Workforce reports kept by date under ``root``; a date that is built again replaces only itself."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def _store(self, kind: str, date: dt.date) -> VersionedStore:
+        return VersionedStore(self.spark, f"{self.root}/{kind}/{date}")
+
+    def build(self, directory: tuple[DataFrame, DataFrame, DataFrame], hr_periods: DataFrame, roles: DataFrame, date: dt.date) -> None:
+        """Store the reports as the histories of teams, areas and persons and the HR periods show that day."""
+        midnight = F.lit(dt.datetime.combine(date, dt.time(), dt.timezone.utc)).cast("timestamp")
+        members = self._store("memberships", date).commit(memberships_as_of(*directory, roles, midnight))
+        hr = hr_periods.where((F.col("valid_from") <= F.lit(date)) & (F.col("valid_to").isNull() | (F.lit(date) < F.col("valid_to"))))
+        self._store("reports", date).commit(workforce_reports(members, hr, roles, date))
+
+    def read(self, date: dt.date) -> DataFrame | None:
+        return self._store("reports", date).read_latest()
+
+
 def compliance_trend_by_department(documents: DataFrame, answers: DataFrame) -> DataFrame:
     """Per month and department: its active documents' criteria so far, and how many were fulfilled.
 
@@ -75,6 +116,17 @@ def build_memberships_as_of(spark: SparkSession, source_dir: str, instant: dt.da
     return memberships_as_of(*histories, Sources(spark, source_dir).roles(), F.lit(instant).cast("timestamp"))
 
 
+def build_past_workforce_reports(spark: SparkSession, source_dir: str, dates: tuple[dt.date, ...] = REPORT_DATES) -> DataFrame:
+    """The headcount and tenure marts as they stood on past report dates."""
+    src, root = Sources(spark, source_dir), scratch_folder(spark, "past-reports")
+    directory = tuple(build(spark, source_dir) for build in (build_history_teams, build_history_areas, build_history_persons))
+    periods = VersionedStore(spark, f"{root}/hr-periods").commit(hr_history(src.table("hr_changes")))
+    reports = PastReports(spark, root)
+    for date in dates:
+        reports.build(directory, periods, src.roles(), date)
+    return reduce(DataFrame.unionByName, map(reports.read, dates))
+
+
 def build_hr_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """HR attributes of every person as periods without gaps."""
     return hr_history(Sources(spark, source_dir).table("hr_changes"))

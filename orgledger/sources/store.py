@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
+#: Marks a version that holds a whole history, whatever was committed before.
+WHOLE = "_WHOLE"
 
 
 def _micros(ts) -> int:
@@ -41,6 +43,7 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -82,11 +85,22 @@ class VersionedStore:
         """Folder for a new version (not visible until :meth:`finish`)."""
         versions = self._committed()
         seq = versions[-1][0] + 1 if versions else 1
-        return f"{self.root}/v{seq:08d}-{_micros(run_time)}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.root}/v{seq:08d}-{_micros(run_time)}-{uuid.uuid4().hex[:8]}"
+        self._written.add(self._Path(folder).getName())
+        return folder
+
+    def mark(self, folder: str, name: str) -> None:
+        self._fs.create(self._Path(folder, name), True).close()
 
     def finish(self, folder: str) -> None:
-        out = self._fs.create(self._Path(folder, MARKER), True)
-        out.close()
+        self.mark(folder, MARKER)
+
+    def drop(self, folders: list[str]) -> list[str]:
+        """Remove those of ``folders`` that this object wrote; returns the others."""
+        own = [f for f in folders if self._Path(f).getName() in self._written]
+        for folder in own:
+            self._fs.delete(self._Path(folder), True)
+        return [f for f in folders if f not in own]
 
     def commit(self, df: DataFrame, run_time=None) -> DataFrame:
         """Write ``df`` as the newest version and return it read back from storage.
@@ -127,11 +141,35 @@ class HistoryStore:
         both.write.mode("errorifexists").partitionBy(self.STATE).parquet(folder)
         self.store.finish(folder)
 
+    def replace(self, history: DataFrame) -> None:
+        """Commit a whole history in place of all commits so far, as of the newest one's run."""
+        state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+        folder = self.store.begin(self.latest_run_micros())
+        history.withColumn(self.STATE, state).write.mode("errorifexists").partitionBy(self.STATE).parquet(folder)
+        self.store.mark(folder, WHOLE)
+        self.store.finish(folder)
+
+    def _folders(self) -> tuple[list[str], list[str]]:
+        """Folders of commits: those that a later :meth:`replace` stands for, and those in use."""
+        paths = [path for _, _, path in self.store._committed()]
+        for i in range(len(paths) - 1, 0, -1):
+            if self.store._fs.exists(self.store._Path(paths[i], WHOLE)):
+                return paths[:i], paths[i:]
+        return [], paths
+
+    def drop_replaced(self) -> list[str]:
+        """Remove the commits that a whole history replaced, if this object wrote them.
+
+        Returns the folders that earlier processes wrote: they hold old data until whoever
+        runs the store removes them.
+        """
+        return self.store.drop(self._folders()[0])
+
     def _parts(self, state: str) -> list[str]:
-        committed = self.store._committed()
+        committed = self._folders()[1]
         if state == "open":
             committed = committed[-1:]
-        paths = [f"{path}/{self.STATE}={state}" for _, _, path in committed]
+        paths = [f"{path}/{self.STATE}={state}" for path in committed]
         return [p for p in paths if self.store._fs.exists(self.store._Path(p))]
 
     def _read(self, paths: list[str], schema=None) -> DataFrame | None:
