@@ -71,7 +71,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, is or is in furniture, region
-        self.regions = 0
+        self.regions: list[tuple[str, int]] = [("", 0)]  # tag, region around it; the first is the page
         self.lines: list[tuple[str, int, int, int, bool]] = []  # text, characters outside links, tags, region, is a heading
         self.parts: list[str] = []
         self.tags = self.plain = self.links = self.articles = 0
@@ -119,8 +119,8 @@ class _Lines(HTMLParser):
         _, hidden, region = self.open[-1] if self.open else ("", False, 0)
         hidden = hidden or _is_furniture(tag, attrs, self.articles > 0)
         if tag in REGIONS and not self.articles:  # an article is one region with all in it
-            self.regions += 1
-            region = self.regions
+            self.regions.append((tag, region))
+            region = len(self.regions) - 1
         self.links += tag == "a"
         self.articles += tag in ("article", "main")
         self.open.append((tag, hidden, region))
@@ -157,6 +157,28 @@ def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return np.convolve(values, kernel)[inside] / np.convolve(np.ones(len(values)), kernel)[inside]
 
 
+def _container(lines: list[tuple[str, int, int, int, bool]], dense: list[bool], regions: list[tuple[str, int]]) -> set[int]:
+    """The regions of the innermost element that holds nearly all dense text.
+
+    Sections, tables and elements of a single line are parts of a text, so the element around them is taken.
+    """
+    text, count = [0] * len(regions), [0] * len(regions)
+    for (_, plain, _, region, _), is_dense in zip(lines, dense):
+        text[region] += plain * is_dense
+        count[region] += 1
+    for i in range(len(regions) - 1, 0, -1):
+        text[regions[i][1]] += text[i]
+        count[regions[i][1]] += count[i]
+    top = max(i for i in range(len(regions)) if text[i] >= 0.9 * text[0])
+    while top and (regions[top][0] in ("section", "table") or count[top] == 1):
+        top = regions[top][1]
+    inside = {top}
+    for i in range(top + 1, len(regions)):
+        if regions[i][1] in inside:
+            inside.add(i)
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The main text of one page, with an empty line between blocks; empty if there is none.
 
@@ -164,7 +186,8 @@ def main_text(html: str | None) -> str:
     smoothed, so that a short paragraph gains from its neighbours, and clustered by a
     threshold, their standard deviation.  A region of the page (an article, or else the
     nearest division) with a dense line is content, and so is a heading right before one;
-    content is kept whole.
+    content is kept whole.  On pages without a dense article, so is all in the element around
+    the dense text, as tables, lists and short sections belong to the text too.
     """
     if not html:
         return ""
@@ -175,8 +198,11 @@ def main_text(html: str | None) -> str:
         return ""
     density = smoothed(np.array([plain / max(1, tags) for _, plain, tags, _, _ in lines]))
     threshold = min(density.std(), density.max())
-    dense = {line[3] for line, d in zip(lines, density) if d >= threshold and line[1]}
-    kept = [line[3] in dense for line in lines]
+    dense = [bool(d >= threshold and line[1]) for line, d in zip(lines, density)]
+    content = {line[3] for line, is_dense in zip(lines, dense) if is_dense}
+    if content and not any(parser.regions[i][0] in ("article", "main") for i in content):
+        content |= _container(lines, dense, parser.regions)
+    kept = [line[3] in content for line in lines]
     for i in range(len(lines) - 2, -1, -1):
         kept[i] = kept[i] or lines[i][4] and kept[i + 1]
     return "\n\n".join(line[0] for line, keep in zip(lines, kept) if keep)

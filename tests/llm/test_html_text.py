@@ -22,6 +22,16 @@ def test_plain_divisions():
     assert main_text(FURNITURE.format(story)) == f"Title\n\n{PARAGRAPH} {PARAGRAPH}\n\nShort."
 
 
+def test_short_cells_and_sections_of_the_main_text():
+    long = "Many words. " * 25
+    cells = "".join(f"<tr><td>a{i:03}</td><td>b{i:03}</td></tr>" for i in range(20))
+    more = "<section><h2>Steps</h2><ul><li>one<li>two</ul></section><div>Short.</div>"
+    words = main_text(f"<body><div><a>Home</a></div><div>{f'<p>{long}</p>' * 10}<table>{cells}</table>{more}</div></body>").split("\n\n")
+    assert words == [long.strip()] * 10 + [f"{c}{i:03}" for i in range(20) for c in "ab"] + ["Steps", "one", "two", "Short."]
+    parts = f"<section>{f'<p>{long}</p>' * 10}</section><section><p>Short.</p><p>End.</p></section>"
+    assert main_text(f"<body><div>{parts}</div></body>").endswith("\n\nShort.\n\nEnd.")
+
+
 def test_references_and_white_space():
     assert main_text("<p> caf&eacute;&nbsp;&#233;\n\t &lt;b&gt; &amp;amp; </p>") == "café é <b> &amp;"
 
