@@ -41,28 +41,39 @@ HINTS = frozenset(
     "gdpr header login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promoted promotion reader-comments "
     "recommended related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-#: The hints that hold for articles and sections too; a page may call its article "with-sidebar".
-STRONG_HINTS = frozenset("ad ads advert adverts advertisement comment comments discussion disqus replies reply sponsored".split())
+#: The hints that hold for and in articles too; a page may call its article "with-sidebar", or a section of it "related-work".
+STRONG_HINTS = frozenset("ad ads advert adverts advertisement comment comments disqus replies reply sponsored".split())
+#: Headings and paragraphs, whose ids are often made from titles.
+TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+#: Characters outside links that make a line a sentence or more, and such text that no furniture has.
+SENTENCE, MUCH_TEXT = 40, 500
 CONTENT = frozenset("article body content entry main post story text".split())
 NOT_HINTS = re.compile(r"^(has|with|no|without|is|show|hide)[-_]", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_furniture(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
+def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
     if tag in FURNITURE or tag == "header" and not in_article:
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attrs or tag in ("html", "body", "main"):
         return False
-    attrs = dict(attributes)
     style = re.sub(r"\s", "", attrs.get("style") or "").lower()
-    if "hidden" in attrs or "display:none" in style or (attrs.get("role") or "").lower() in ROLES:
-        return True
-    hints = STRONG_HINTS if tag == "article" else HINTS
-    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+    return "hidden" in attrs or "display:none" in style or (attrs.get("role") or "").lower() in ROLES
+
+
+def _hint(tag: str, attrs: dict[str, str | None]) -> str:
+    """Whether class names and id hint at furniture: "strong", "weak" or not at all."""
+    if tag in ("html", "body", "main"):
+        return ""
+    found = ""
+    for name in f"{attrs.get('class') or ''} {'' if tag in TEXTS else attrs.get('id') or ''}".split():
         words = {w.lower() for w in WORD.findall(name)}
-        if words & hints and not NOT_HINTS.match(name) and (words & STRONG_HINTS or not words & CONTENT):
-            return True
-    return False
+        if words & HINTS and not NOT_HINTS.match(name):
+            if words & STRONG_HINTS:
+                return "strong"
+            if not words & CONTENT:
+                found = "weak"
+    return found
 
 
 class _Lines(HTMLParser):
@@ -70,11 +81,14 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, is or is in furniture, region
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, is or is in furniture, region, doubt
+        self.doubts: list[int] = [0]  # elements that are furniture unless they hold much text: the one around each
+        self.around_articles: set[int] = set()  # such elements right around an article
+        self.doubted: list[int] = []  # for each line, the innermost such element; 0: none
         self.regions: list[tuple[str, int]] = [("", 0)]  # tag, region around it; the first is the page
         self.lines: list[tuple[str, int, int, int, bool]] = []  # text, characters outside links, tags, region, is a heading
         self.parts: list[str] = []
-        self.tags = self.plain = self.links = self.articles = 0
+        self.tags = self.plain = self.links = self.articles = self.texts = 0
         self.heading = False
 
     def updatepos(self, i: int, j: int) -> int:
@@ -84,6 +98,7 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             self.lines.append((text, self.plain, self.tags, self.open[-1][2] if self.open else 0, self.heading))
+            self.doubted.append(self.open[-1][3] if self.open else 0)
         self.parts, self.tags, self.plain = [], 0, 0
 
     def _close(self, n: int) -> None:
@@ -91,6 +106,7 @@ class _Lines(HTMLParser):
         for tag, *_ in self.open[n:]:
             self.links -= tag == "a"
             self.articles -= tag in ("article", "main")
+            self.texts -= tag in TEXTS
         del self.open[n:]
 
     def _close_implied(self, tag: str) -> None:
@@ -116,14 +132,27 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        _, hidden, region = self.open[-1] if self.open else ("", False, 0)
-        hidden = hidden or _is_furniture(tag, attrs, self.articles > 0)
+        _, hidden, region, doubt = self.open[-1] if self.open else ("", False, 0, 0)
+        attributes = dict(attrs)
+        hidden = hidden or _is_furniture(tag, attributes, self.articles > 0)
+        if attributes and not hidden and (hint := _hint(tag, attributes)):
+            if hint == "strong":
+                hidden = True
+            elif not (self.articles or self.texts or tag == "article" or tag in TEXTS):
+                if tag in BLOCKS:
+                    self.doubts.append(doubt)
+                    doubt = len(self.doubts) - 1
+                else:
+                    hidden = True
+        if tag in ("article", "main") and not hidden:
+            self.around_articles.add(doubt)
         if tag in REGIONS and not self.articles:  # an article is one region with all in it
             self.regions.append((tag, region))
             region = len(self.regions) - 1
         self.links += tag == "a"
         self.articles += tag in ("article", "main")
-        self.open.append((tag, hidden, region))
+        self.texts += tag in TEXTS
+        self.open.append((tag, hidden, region, doubt))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # a slash doesn't close an element in HTML
@@ -146,7 +175,24 @@ class _Lines(HTMLParser):
     def finish(self) -> list[tuple[str, int, int, int, bool]]:
         self.close()
         self._end_line()
-        return self.lines
+        return self._without_furniture() if any(self.doubted) else self.lines
+
+    def _without_furniture(self) -> list[tuple[str, int, int, int, bool]]:
+        """The lines that aren't in a doubted element of little text.
+
+        Much text is over half of the page's sentences, or a fixed length if the page has no article or the element has one.
+        """
+        text = [0] * len(self.doubts)
+        for (_, plain, *_), doubt in zip(self.lines, self.doubted):
+            text[doubt] += plain if plain >= SENTENCE else 0
+        for i in range(len(text) - 1, 0, -1):
+            text[self.doubts[i]] += text[i]
+            if i in self.around_articles:
+                self.around_articles.add(self.doubts[i])
+        kept = [True]
+        for i in range(1, len(text)):
+            kept.append(kept[self.doubts[i]] and (2 * text[i] > text[0] or text[i] >= MUCH_TEXT and (i in self.around_articles or not self.around_articles)))
+        return [line for line, doubt in zip(self.lines, self.doubted) if kept[doubt]]
 
 
 def smoothed(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:

@@ -32,6 +32,21 @@ def test_short_cells_and_sections_of_the_main_text():
     assert main_text(f"<body><div>{parts}</div></body>").endswith("\n\nShort.\n\nEnd.")
 
 
+def test_names_made_from_titles():
+    parts = f'<h2 id="login">Login</h2><p class="share-price">Up.</p><section id="related-work"><h3>Related work</h3><p>{PARAGRAPH}</p></section>'
+    story = f"<p>{PARAGRAPH}</p>{parts}<section id='discussion'><p>End.</p></section><div class='comments'>{PARAGRAPH}</div>"
+    expected = f"{PARAGRAPH}\n\nLogin\n\nUp.\n\nRelated work\n\n{PARAGRAPH}\n\nEnd."
+    assert main_text(FURNITURE.format(f"<article>{story}</article>")) == expected
+    assert main_text(f"<div><h2 id='login'>Login</h2><p class='share-price'>{PARAGRAPH}</p></div>") == f"Login\n\n{PARAGRAPH}"
+
+
+def test_much_text_outweighs_a_name():
+    widgets = "".join(f"<div class='text-box widget'>{f'<p>{PARAGRAPH}</p>' * 8}</div>" for _ in range(3))
+    assert main_text(f"<body><div class='share'>Share this</div>{widgets}</body>") == "\n\n".join([PARAGRAPH] * 24)
+    articles = f"<div class='widget'><article>{f'<p>{PARAGRAPH}</p>' * 8}</article></div>" * 2
+    assert main_text(f"<body>{articles}</body>") == "\n\n".join([PARAGRAPH] * 16)
+
+
 def test_references_and_white_space():
     assert main_text("<p> caf&eacute;&nbsp;&#233;\n\t &lt;b&gt; &amp;amp; </p>") == "café é <b> &amp;"
 
