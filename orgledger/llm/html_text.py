@@ -22,7 +22,7 @@ BLOCKS = frozenset(
 
 #: Elements that never hold main text.
 FURNITURE = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe math menu nav noscript object option script search select style "
+    "aside audio button canvas datalist dialog footer head iframe math menu nav noscript object option script search select style "
     "svg template textarea title video".split()
 )
 
@@ -33,7 +33,7 @@ REGIONS = frozenset("article body div main section table td".split())
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 KEEPS_OPEN = frozenset("ul ol dl table tr article section div main body html".split())
 
-ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
+ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 
 #: Words in class names and ids that mark furniture.
 HINTS = frozenset(
@@ -45,8 +45,8 @@ HINTS = frozenset(
 STRONG_HINTS = frozenset("ad ads advert adverts advertisement comment comments disqus replies reply sponsored".split())
 #: Headings and paragraphs, whose ids are often made from titles.
 TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
-#: Characters outside links that make a line a sentence or more, and such text that no furniture has.
-SENTENCE, MUCH_TEXT = 40, 500
+#: Characters outside links that make a line a sentence or more; such text that no furniture has, and no form for input only.
+SENTENCE, MUCH_TEXT, FORM_TEXT = 40, 500, 200
 CONTENT = frozenset("article body content entry main post story text".split())
 NOT_HINTS = re.compile(r"^(has|with|no|without|is|show|hide)[-_]", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -83,12 +83,13 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int, int]] = []  # tag, is or is in furniture, region, doubt
         self.doubts: list[int] = [0]  # elements that are furniture unless they hold much text: the one around each
+        self.forms: set[int] = set()  # such elements that are so only as forms
         self.around_articles: set[int] = set()  # such elements right around an article
         self.doubted: list[int] = []  # for each line, the innermost such element; 0: none
         self.regions: list[tuple[str, int]] = [("", 0)]  # tag, region around it; the first is the page
         self.lines: list[tuple[str, int, int, int, bool]] = []  # text, characters outside links, tags, region, is a heading
         self.parts: list[str] = []
-        self.tags = self.plain = self.links = self.articles = self.texts = 0
+        self.tags = self.plain = self.links = self.articles = self.texts = self.in_forms = 0
         self.heading = False
 
     def updatepos(self, i: int, j: int) -> int:
@@ -107,6 +108,7 @@ class _Lines(HTMLParser):
             self.links -= tag == "a"
             self.articles -= tag in ("article", "main")
             self.texts -= tag in TEXTS
+            self.in_forms -= tag == "form"
         del self.open[n:]
 
     def _close_implied(self, tag: str) -> None:
@@ -134,7 +136,11 @@ class _Lines(HTMLParser):
             return
         _, hidden, region, doubt = self.open[-1] if self.open else ("", False, 0, 0)
         attributes = dict(attrs)
-        hidden = hidden or _is_furniture(tag, attributes, self.articles > 0)
+        hidden = hidden or _is_furniture(tag, attributes, self.articles > 0) or self.in_forms > 0 and tag in ("label", "legend")
+        if not hidden and (tag == "form" or tag in BLOCKS and (attributes.get("role") or "").lower() == "form"):
+            self.doubts.append(doubt)
+            doubt = len(self.doubts) - 1
+            self.forms.add(doubt)
         if attributes and not hidden and (hint := _hint(tag, attributes)):
             if hint == "strong":
                 hidden = True
@@ -152,6 +158,7 @@ class _Lines(HTMLParser):
         self.links += tag == "a"
         self.articles += tag in ("article", "main")
         self.texts += tag in TEXTS
+        self.in_forms += tag == "form"
         self.open.append((tag, hidden, region, doubt))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -181,17 +188,23 @@ class _Lines(HTMLParser):
         """The lines that aren't in a doubted element of little text.
 
         Much text is over half of the page's sentences, or a fixed length if the page has no article or the element has one.
+        For a form an article or some paragraphs are enough, as pages may wrap all they hold in one.
         """
         text = [0] * len(self.doubts)
+        least = SENTENCE if any(line[1] >= SENTENCE for line in self.lines) else 0
         for (_, plain, *_), doubt in zip(self.lines, self.doubted):
-            text[doubt] += plain if plain >= SENTENCE else 0
+            text[doubt] += plain if plain >= least else 0
         for i in range(len(text) - 1, 0, -1):
             text[self.doubts[i]] += text[i]
             if i in self.around_articles:
                 self.around_articles.add(self.doubts[i])
         kept = [True]
         for i in range(1, len(text)):
-            kept.append(kept[self.doubts[i]] and (2 * text[i] > text[0] or text[i] >= MUCH_TEXT and (i in self.around_articles or not self.around_articles)))
+            if i in self.forms:
+                much = i in self.around_articles or text[i] >= FORM_TEXT
+            else:
+                much = text[i] >= MUCH_TEXT and (i in self.around_articles or not self.around_articles)
+            kept.append(kept[self.doubts[i]] and (much or 2 * text[i] > text[0]))
         return [line for line, doubt in zip(self.lines, self.doubted) if kept[doubt]]
 
 

@@ -47,6 +47,15 @@ def test_much_text_outweighs_a_name():
     assert main_text(f"<body>{articles}</body>") == "\n\n".join([PARAGRAPH] * 16)
 
 
+def test_forms_around_text():
+    controls = "<label>Name</label><input name='q'><select><option>A</select><button>Go</button>"
+    for story in (f"<article><p>{PARAGRAPH}</p></article>", f"<div><p>{PARAGRAPH}</p></div>"):
+        assert main_text(f"<body><form id='aspnetForm'><nav>Home</nav>{controls}{story}<footer>End</footer></form></body>") == PARAGRAPH
+    assert main_text("<body><form><table><tr><td>a1<td>b1<tr><td>a2<td>b2</table></form></body>") == "a1\n\nb1\n\na2\n\nb2"
+    quiz = f"<article><p>{PARAGRAPH}</p><form>{f'<p>{PARAGRAPH}</p>' * 3}{controls}</form><form><p>Sign up.</p>{controls}</form></article>"
+    assert main_text(quiz) == "\n\n".join([PARAGRAPH] * 4)
+
+
 def test_references_and_white_space():
     assert main_text("<p> caf&eacute;&nbsp;&#233;\n\t &lt;b&gt; &amp;amp; </p>") == "café é <b> &amp;"
 
