@@ -7,28 +7,31 @@ stage's result to the shared scratch folder, so a lost executor repeats one stag
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgledger.llm.exact_dedup import exact_duplicates
+from orgledger.llm.exact_dedup import exact_duplicates, text_sha256
 from orgledger.llm.mixing import mix_sources
 from orgledger.llm.packing import pack_documents
 from orgledger.llm.quality import fit_quality, quality_score
 from orgledger.llm.queries import training_labels, vocabulary_path
 from orgledger.llm.scratch import Scratch
-from orgledger.llm.simhash import near_duplicates
+from orgledger.llm.simhash import fingerprints, near_duplicates
 from orgledger.sources.tables import read_table
 
 #: Stands for a missing id, so that documents without one aren't lost in joins.
 NO_ID = -(1 << 63)
 
 
-def _with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``; rows that repeat an id and its text once."""
+def _kept_rows(docs: DataFrame, kept: DataFrame, group: Column) -> DataFrame:
+    """One document for each ``doc_id`` and ``group`` in ``kept``; ``group`` tells a document's group from its text.
+
+    The id alone doesn't tell the row, as it may be missing or repeated with another text.
+    """
     key = F.coalesce("doc_id", F.lit(NO_ID))
-    ids = kept.select(key.alias("_id")).distinct()
-    rows = docs.withColumns({"_id": key, "_text": F.xxhash64("text")})
-    return rows.join(ids, "_id", "left_semi").dropDuplicates(["_id", "_text"]).select(docs.columns)
+    rows = docs.withColumns({"_id": key, "_group": group})
+    keys = kept.select(key.alias("_id"), F.col("group").alias("_group")).distinct()
+    return rows.join(keys, ["_id", "_group"], "left_semi").dropDuplicates(["_id", "_group"]).select(docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -39,13 +42,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the newest of documents with equal texts."""
-    return _with_ids(docs, exact_duplicates(docs, Scratch(spark, "exact")).where("kept"))
+    groups = exact_duplicates(docs, Scratch(spark, "exact")).withColumnRenamed("text_sha256", "group")
+    return _kept_rows(docs, groups.where("kept"), text_sha256(F.col("text")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    groups = near_duplicates(docs, Scratch(spark, "simhash"), shingle=3, distance=3)
-    return _with_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    groups = near_duplicates(docs, Scratch(spark, "simhash"), shingle=3, distance=3).withColumnRenamed("fingerprint", "group")
+    fingerprint = F.lower(F.lpad(F.hex(fingerprints(F.col("text"), 3)), 16, "0"))
+    return _kept_rows(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))), fingerprint)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from orgledger.llm.scratch import Scratch
 
@@ -127,10 +129,24 @@ def merged_groups(most: int | None = None):
     return merge
 
 
+def _digest(text: bytes | None) -> bytes:
+    return hashlib.sha256((text or b"").lower()).digest()
+
+
+@F.pandas_udf(StringType())
+def _text_digests(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: _digest(t).hex(), na_action=None)
+
+
+def text_sha256(text: Column) -> Column:
+    """The digest by which :func:`exact_duplicates` groups texts, as it returns it."""
+    return _text_digests(text.cast("binary"))
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, texts = batch.columns
-        digests = [hashlib.sha256((t or b"").lower()).digest() for t in texts.to_pylist()]
+        digests = [_digest(t) for t in texts.to_pylist()]
         yield pa.RecordBatch.from_arrays([ids, pa.array(digests, pa.binary())], ["doc_id", "digest"])
 
 
