@@ -149,7 +149,7 @@ def memberships(teams: DataFrame, areas: DataFrame, persons: DataFrame, roles: D
     return memberships_with_ids(teams, areas, persons, roles).select(*MEMBERSHIP_COLUMNS)
 
 
-TEAM_COLUMNS = ["id", "name", "status", "team_type", "area_id", "members"]
+TEAM_COLUMNS = ["id", "name", "status", "area_id", "members"]
 AREA_COLUMNS = ["id", "name", "status", "area_type", "members"]
 PERSON_COLUMNS = ["id", "person_key", "name", "start_date", "resource_type"]
 

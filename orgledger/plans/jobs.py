@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orgledger.plans import workforce
 from orgledger.plans.directory import Sources, current_directory, current_memberships
+from orgledger.plans.history import ENTITY_TABLES, SnapshotJob
 from orgledger.session import scratch_folder
 from orgledger.sources.publish import materialize_table, materialize_view
 
@@ -66,13 +67,16 @@ def _publish(spark: SparkSession, df: DataFrame, name: str, database: str, locat
 
 
 def workforce_rebuild(spark: SparkSession, src: Sources, location: str, database: str = MART_DATABASE) -> DataFrame:
-    """Rebuild the team directory and the nine workforce marts as replaced tables.
+    """Bring the directory histories up to date, then rebuild the team directory and the nine workforce marts.
 
+    The histories lie under ``location`` and continue from their last commits.  If their update
+    fails, the job fails before it replaces any table.
     ``memberships`` is built once, stored, and the marts read the stored table, so the
     JSON flattening and joins run a single time; the marts are independent of each other
     and are published concurrently.  Each table is replaced only after its new rows are
     completely written.  Returns (mart, row_count) per table.
     """
+    SnapshotJob(spark, f"{location}/directory").run({entity: src.table(table) for entity, table in ENTITY_TABLES.items()})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     built = {"team_directory": _publish(spark, current_directory(src), "team_directory", database, location)}
     members = _publish(spark, current_memberships(src), "memberships", database, location)
