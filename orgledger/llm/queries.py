@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orgledger.llm import chat_format, html_text, mixing, packing, quality, simhash, topk_search, url_filter
 from orgledger.llm.exact_dedup import exact_duplicates
+from orgledger.llm.filter_audit import audit_filters
 from orgledger.llm.scratch import Scratch
 from orgledger.sources.tables import read_table
 
@@ -99,3 +100,8 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(docs, Scratch(spark, "mix")).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order."""
+    return audit_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"), Scratch(spark, "audit"))
