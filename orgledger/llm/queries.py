@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgledger.llm import chat_format, html_text, mixing, packing, quality, simhash, topk_search, url_filter
+from orgledger.llm.context_mixing import score_texts
 from orgledger.llm.exact_dedup import exact_duplicates
 from orgledger.llm.filter_audit import audit_filters
 from orgledger.llm.scratch import Scratch
@@ -105,3 +106,10 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """What five filters remove from the documents of each language, in every order."""
     return audit_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"), Scratch(spark, "audit"))
+
+
+def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is, by a model that a tenth of the ids is held out from."""
+    learn = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 != 0, F.lit(True))
+    scored = score_texts(read_table(spark, source_dir, "documents").select("doc_id", learn.alias("learn"), "text"), Scratch(spark, "likelihood"))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", (-F.log10(F.lit(2.0)) * F.col("bits")).alias("score"))
