@@ -1,11 +1,14 @@
-"""Publishing results: replaced tables with descriptions, and views evaluated on read."""
+"""Publishing results: tables that are replaced in one step, and views evaluated on read.
+
+Both are names in the catalog that every session sees.  A table's name stands for one folder that
+never changes; replacing the table writes a new folder and points the name to it.
+"""
 
 from __future__ import annotations
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orgledger.sources.store import VersionedStore
 from orgledger.sources.tables import table_path
@@ -15,15 +18,18 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def with_comments(df: DataFrame, comments: dict[str, str]) -> DataFrame:
-    """Attach column descriptions as field metadata (stored with the table schema)."""
-    cols = []
-    for field in df.schema.fields:
-        meta = dict(field.metadata)
-        if field.name in comments:
-            meta["comment"] = comments[field.name]
-        cols.append(F.col(f"`{field.name}`").alias(field.name, metadata=meta))
-    return df.select(cols)
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _point(spark: SparkSession, name: str, query: str, description: str = "", columns: list[str] | None = None, comments: dict[str, str] | None = None) -> DataFrame:
+    """Let a catalog name stand for a query from now on: rows, columns and descriptions change in one step."""
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
+    described = [f"`{c}`" + (f" COMMENT {_text(comments[c])}" if comments and c in comments else "") for c in columns or ()]
+    listed = f" ({', '.join(described)})" if described else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)}{listed} COMMENT {_text(description)} AS {query}")
+    return spark.table(name)
 
 
 def materialize_table(
@@ -34,36 +40,30 @@ def materialize_table(
     description: str = "",
     column_comments: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Replace ``table`` with the rows, columns and descriptions of ``df``.
+    """Replace ``table`` with the rows, columns and descriptions of ``df``; returns the table as read back.
+
+    The rows go to a new folder under ``location``.  Only after that write has committed does the
+    table's name point to it, in one catalog step.  A reader gets the whole old table or the whole
+    new one, also if columns change, and a build that fails or stops changes nothing.  Earlier
+    folders stay for readers that have begun with them.
 
-    The rows go to a new folder under ``location``; only after that write has committed
-    is the table's catalog entry replaced, so a failed build leaves the previous version
-    readable and a reader never sees half a table.  The table is external: dropping the old
-    entry removes no data.  Returns the table as read back.
+    A table that something else made under this name isn't touched: Spark refuses to replace it.
     """
     store = VersionedStore(spark, location)
     folder = store.begin()
-    data = with_comments(df, column_comments or {})
-    data.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").parquet(folder)
     store.finish(folder)
-    written = spark.read.parquet(folder)
-    schema = with_comments(written, column_comments or {}).schema
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(table.rsplit('.', 1)[0])}")
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.catalog.createTable(table, path=folder, source="parquet", schema=schema, description=description)
-    return spark.table(table)
+    return _point(spark, table, f"SELECT * FROM parquet.`{folder}`", description, df.columns, column_comments)
 
 
 def materialize_view(spark: SparkSession, name: str, query: str, source_dir: str) -> DataFrame:
-    """Publish a query as a view that reads the source tables anew each time it is read.
+    """Publish a query as a view that reads the source tables anew each time it is read, in any session.
 
     ``query`` is Spark SQL that names tables as ``{table}``.  The view keeps its text, not a
     plan, so files that are added or replaced later are seen without publishing it again.
     """
     tables = {t: f"parquet.`{table_path(source_dir, t)}`" for t in re.findall(r"\{(\w+)\}", query)}
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} AS {query.format(**tables)}")
-    return spark.table(name)
+    return _point(spark, name, query.format(**tables))
 
 
 def table_description(spark: SparkSession, table: str) -> tuple[str | None, dict[str, str]]:

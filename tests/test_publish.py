@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +79,59 @@ def test_replacing_a_table_replaces_columns_and_comments(spark):
     table = materialize_table(spark, new, "publish_tests.replaced", location, "new", {"c": "new c"})
     assert table.columns == ["a", "c"] and [tuple(r) for r in table.collect()] == [("x", 3)]
     assert table_description(spark, "publish_tests.replaced") == ("new", {"a": None, "c": "new c"})
+
+
+def test_reader_sees_whole_versions_while_a_table_is_replaced(spark):
+    location, stop, seen = tempfile.mkdtemp(prefix="run-", dir="/tmp"), Event(), []
+
+    def version(i):
+        return spark.range(1000).selectExpr(f"{i} AS version", f"id AS {'even' if i % 2 == 0 else 'odd'}", *[f"{i} AS again_{i}"])
+
+    def read():
+        session = spark.newSession()
+        while not stop.is_set():
+            try:
+                table = session.table("publish_tests.polled")
+                seen.append((tuple(table.columns), {tuple(r) for r in table.groupBy("version").count().collect()}))
+            except Exception as error:
+                seen.append((str(error), None))
+
+    materialize_table(spark, version(0), "publish_tests.polled", location)
+    reader = Thread(target=read)
+    reader.start()
+    for i in range(1, 8):
+        materialize_table(spark, version(i), "publish_tests.polled", location, f"it's version {i}")
+    stop.set()
+    reader.join()
+    assert seen and all(rows == {(int(columns[2][6:]), 1000)} for columns, rows in seen), seen
+    assert table_description(spark, "publish_tests.polled")[0] == "it's version 7"
+
+
+def test_job_that_stops_before_the_switch_keeps_the_table(spark, monkeypatch):
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    materialize_table(spark, spark.range(3), "publish_tests.kept", location)
+    with monkeypatch.context() as patched:
+        patched.setattr("orgledger.sources.publish._point", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            materialize_table(spark, spark.range(9), "publish_tests.kept", location)
+    assert spark.table("publish_tests.kept").count() == 3
+
+
+def test_another_session_reads_the_views(spark, sf_tiny):
+    jobs.build_compliance_views_publish(spark, sf_tiny)
+    other = spark.newSession()
+    assert {name: other.table(name).count() for name in jobs.COMPLIANCE_VIEWS} == {name: spark.table(name).count() for name in jobs.COMPLIANCE_VIEWS}
+
+
+def test_failed_history_update_leaves_every_mart(spark, sf_tiny):
+    class BrokenClusters(directory.Sources):
+        def table(self, name):
+            rows = super().table(name)
+            return rows.withColumn("name", F.raise_error(F.lit("unreadable extract"))) if name == "cluster_extract" else rows
+
+    location = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    before = {r.mart: r.row_count for r in jobs.workforce_rebuild(spark, directory.Sources(spark, sf_tiny), location, "kept_marts").collect()}
+    texts = {name: spark.sql(f"SHOW CREATE TABLE kept_marts.{name}").first()[0] for name in before}
+    with pytest.raises(Exception, match="unreadable extract"):
+        jobs.workforce_rebuild(spark, BrokenClusters(spark, sf_tiny), f"{location}/again", "kept_marts")
+    assert {name: spark.sql(f"SHOW CREATE TABLE kept_marts.{name}").first()[0] for name in before} == texts
