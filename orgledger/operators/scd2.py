@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
 
 from orgledger.functions.time import utc_timestamp, version_id
 
@@ -72,6 +73,67 @@ def initial_load(rows: DataFrame, key: str = "id", modified: str = "modified") -
     return _versioned(run.where(F.col(_UPD).isNotNull()), key, _payload(rows, key)).select(*rows.columns, *VERSION_COLS)
 
 
+def load_runs(rows: DataFrame, runs: list[int], run_col: str, key: str = "id", modified: str = "modified") -> DataFrame:
+    """The history after all of ``runs`` (microseconds, increasing), from their rows alone.
+
+    One shuffle brings together each key's rows.  They are folded in the order of their runs, by
+    the same rules as if each run were applied to the history before it.  What a key needs grows
+    with the number of runs.
+    """
+    payload = _payload(rows, key)
+    row_type = StructType([rows.schema[c] for c in payload])
+    version_type = StructType([StructField("row", row_type), StructField("valid_from", TimestampType()), StructField("valid_to", TimestampType())])
+    next_run = F.map_from_arrays(F.array(*[run_instant(r) for r in runs[:-1]]), F.array(*[run_instant(r) for r in runs[1:]])) if runs[1:] else None
+
+    delivered = rows.where(F.col(key).isNotNull()).repartition(key).groupBy(key, F.col(run_col).alias("_run")).agg(
+        F.collect_set(F.struct(*payload)).alias("_rows")
+    )
+    single, only = F.size("_rows") == 1, F.get(F.col("_rows"), 0)
+    delivered = delivered.select(key, F.struct("_run", F.when(single, utc_timestamp(only[modified], safe=True)).alias("updated"), F.when(single, only).alias("row")).alias("_run"))
+    by_key = delivered.groupBy(key).agg(F.collect_list("_run").alias("_runs"))
+    by_key = by_key.withColumn("_runs", F.array_sort("_runs", lambda a, b: F.when(a["_run"] < b["_run"], -1).when(a["_run"] > b["_run"], 1).otherwise(0)))
+
+    def missing_from(run: Column, place: Column) -> Column:
+        """When the key is gone, if it isn't in the run after this one."""
+        if next_run is None:
+            return F.lit(None).cast("timestamp")
+        after = F.element_at(next_run, run["_run"])
+        return F.when(~after.eqNullSafe(F.get(F.col("_runs"), place + 1)["_run"]), after)
+
+    runs_of_key = F.transform("_runs", lambda run, place: F.struct(run["updated"].alias("updated"), run["row"].alias("row"), missing_from(run, place).alias("gone_at")))
+
+    def version(row: Column, valid_from: Column, valid_to: Column) -> Column:
+        return F.struct(row.alias("row"), valid_from.alias("valid_from"), valid_to.cast("timestamp").alias("valid_to"))
+
+    def apply(state: Column, run: Column) -> Column:
+        current, updated = state["open"], run["updated"]
+        replaced = F.coalesce(updated > current["valid_from"], F.lit(False))
+        opened = (current.isNull() | replaced) & updated.isNotNull() & ~F.array_contains(state["known"], updated)
+        closed = F.when(replaced, F.array_append(state["closed"], version(current["row"], current["valid_from"], updated))).otherwise(state["closed"])
+        now = F.when(opened, version(run["row"], updated, F.lit(None))).when(~replaced, current)
+        gone = now.isNotNull() & run["gone_at"].isNotNull()
+        return F.struct(
+            F.when(gone, F.array_append(closed, version(now["row"], now["valid_from"], run["gone_at"]))).otherwise(closed).alias("closed"),
+            F.when(~gone, now).alias("open"),
+            F.when(opened, F.array_append(state["known"], updated)).otherwise(state["known"]).alias("known"),
+        )
+
+    empty = F.struct(
+        F.array().cast(ArrayType(version_type)).alias("closed"), F.lit(None).cast(version_type).alias("open"), F.array().cast("array<timestamp>").alias("known")
+    )
+    versions = F.aggregate(runs_of_key, empty, apply, lambda state: F.array_compact(F.array_append(state["closed"], state["open"])))
+    found = by_key.select(key, F.explode(versions).alias("_version"))
+    valid_from = F.col("_version.valid_from")
+    return found.select(
+        key,
+        *[F.col("_version.row")[c].alias(c) for c in payload],
+        version_id(key, valid_from).alias("version_id"),
+        valid_from.alias("version_updated_at"),
+        valid_from.alias("valid_from"),
+        F.col("_version.valid_to").alias("valid_to"),
+    ).select(*rows.columns, *VERSION_COLS)
+
+
 def _ordered(df: DataFrame, leading: list[str]) -> DataFrame:
     rest = [c for c in df.columns if c not in leading and c not in VERSION_COLS]
     return df.select(*[c for c in leading if c in df.columns], *rest, *VERSION_COLS)

@@ -1,7 +1,7 @@
 """Type-2 history of the directory, applied run by run from full extracts.
 
-Runs are the distinct ``extracted_at`` values, applied in increasing order.  Each run is
-committed to a :class:`HistoryStore` (its open versions plus the versions it closed) and
+Runs are the distinct ``extracted_at`` values, applied in increasing order.  A first load takes
+all runs there are in one step.  From then on, each run is committed to a :class:`HistoryStore` (its open versions plus the versions it closed) and
 the next run starts from what is stored, so lineage never grows across runs and a
 restarted job resumes after the newest complete commit.  The run list is small (one delivery per
 week), which keeps the driver-side loop over runs bounded; all row work is Spark's.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orgledger.functions.time import utc_timestamp
-from orgledger.operators.scd2 import VERSION_COLS, apply_run, apply_run_parts, initial_load, run_instant, valid_at
+from orgledger.operators.scd2 import VERSION_COLS, apply_run, apply_run_parts, initial_load, load_runs, run_instant, valid_at
 from orgledger.session import scratch_folder
 from orgledger.sources.store import HistoryStore, VersionedStore
 from orgledger.sources.tables import RUN_COL, read_table
@@ -62,6 +62,12 @@ def apply_step(store: HistoryStore, rows: DataFrame, micros: int, key: str = "id
     return changes
 
 
+def first_load(extract: DataFrame, store: HistoryStore, runs: list[int], key: str = "id", modified: str = "modified") -> None:
+    """Commit the history after all of ``runs`` to an empty store, from one pass over their rows."""
+    rows = extract.where(F.col(RUN_COL).between(run_instant(runs[0]), run_instant(runs[-1])))
+    store.replace(load_runs(rows, runs, RUN_COL, key, modified), runs[-1])
+
+
 def apply_runs(
     extract: DataFrame,
     store: HistoryStore,
@@ -71,12 +77,16 @@ def apply_runs(
 ) -> DataFrame | None:
     """Apply ``runs`` (micros, increasing) on top of the newest complete commit in ``store``.
 
+    An empty store gets all of them at once, so they must be every run from the first to the last.
     Runs at or before the stored commit's run are skipped, so repeating a finished job
     changes nothing.  Returns the history after the last run.
     """
     done = store.latest_run_micros()
+    if done is None and runs:
+        first_load(extract, store, runs, key, modified)
+        done = runs[-1]
     for micros in runs:
-        if done is not None and micros <= done:
+        if micros <= done:
             continue
         apply_step(store, rows_of_run(extract, micros), micros, key, modified)
     return store.read_history()
@@ -217,11 +227,13 @@ def build_validate_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 class SnapshotJob:
     """The scheduled history job over the four directory extracts.
 
-    For each run in time order and each entity: an empty extract is rejected (the
-    history is left alone instead of closing every key); rows breaking the key and
-    timestamp rules are written to the entity's quarantine; the rest are applied and the
-    history is committed as a new version.  Rows quarantined for a NULL, unreadable or
-    conflicting modification time still count as present, so their keys stay open.
+    The job's first run loads all extract runs into the histories at once.  Later, it applies run
+    by run: an empty extract is rejected (the history is left alone instead of closing every
+    key), and each applied run is committed as a new version of the history.
+
+    Rows that break the key and timestamp rules are written to the entity's quarantine, run by
+    run.  Those with a NULL, unreadable or conflicting modification time still count as present,
+    so their keys stay open.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str = "id"):
@@ -247,6 +259,12 @@ class SnapshotJob:
         self.report.append((entity, micros, "applied"))
 
     def _apply_all(self, entity: str, extract: DataFrame, runs: list[int], present: set[int]) -> None:
+        if self.stores[entity].latest_run_micros() is None and present:
+            for micros in sorted(present):
+                quarantine_rows(rows_of_run(extract, micros), self.quarantine[entity], micros, self.key)
+            first_load(extract, self.stores[entity], sorted(present), self.key)
+            self.report += [(entity, micros, "applied" if micros in present else "rejected") for micros in runs]
+            return
         for micros in runs:
             self._apply(entity, extract, micros, present)
 

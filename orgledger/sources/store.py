@@ -141,10 +141,10 @@ class HistoryStore:
         both.write.mode("errorifexists").partitionBy(self.STATE).parquet(folder)
         self.store.finish(folder)
 
-    def replace(self, history: DataFrame) -> None:
-        """Commit a whole history in place of all commits so far, as of the newest one's run."""
+    def replace(self, history: DataFrame, run_time=None) -> None:
+        """Commit a whole history in place of all commits so far, as of ``run_time`` or the newest one's run."""
         state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
-        folder = self.store.begin(self.latest_run_micros())
+        folder = self.store.begin(run_time or self.latest_run_micros())
         history.withColumn(self.STATE, state).write.mode("errorifexists").partitionBy(self.STATE).parquet(folder)
         self.store.mark(folder, WHOLE)
         self.store.finish(folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -181,3 +182,24 @@ def test_snapshot_job_quarantines_rows(spark, sf_small):
     got = spark.read.parquet(*folders)
     cols = ["id", "extracted_at", "modified", "reason"]
     assert same_rows(spark_rows(got.select(cols)), spark_rows(expected.select(cols)))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_first_load_equals_applying_each_run(spark, seed):
+    draw = random.Random(seed)
+    days = [dt.datetime(2024, 1, d, tzinfo=UTC) for d in range(1, 9)]
+    times = [None, "not a time", *[f"2024-01-{d:02d}T06:00:00" for d in range(1, 10)]]
+    rows = []
+    for run in days:
+        for key in range(40):
+            for _ in range(draw.choice((0, 1, 1, 1, 1, 2))):
+                rows.append((None if key == 0 else f"k{key}", draw.choice("ab"), draw.choice(times), run))
+    extract = spark.createDataFrame(rows, "id string, name string, modified string, extracted_at timestamp")
+    runs = history.run_micros(extract)
+    at_once, by_run = (HistoryStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")) for _ in range(2))
+    loaded = history.apply_runs(extract, at_once, runs)
+    for micros in runs:
+        history.apply_step(by_run, history.rows_of_run(extract, micros), micros)
+    columns = ["id", "name", "modified", "extracted_at", "version_id", "valid_from", "valid_to"]
+    got, want = (spark_rows(h.select(columns)) for h in (loaded, by_run.read_history()))
+    assert same_rows(got, want), diff(got, want)
