@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,7 +23,7 @@ BLOCKS = frozenset(
 
 #: Elements that never hold main text.
 FURNITURE = frozenset(
-    "aside audio button canvas datalist dialog footer head iframe math menu nav noscript object option script search select style "
+    "annotation annotation-xml aside audio button canvas datalist dialog footer head iframe menu nav noscript object option script search select style "
     "svg template textarea title video".split()
 )
 
@@ -41,12 +42,14 @@ HINTS = frozenset(
     "gdpr header login masthead menu modal nav navbar navigation newsletter notice notification pager pagination popup promo promoted promotion reader-comments "
     "recommended related replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
-#: The hints that hold for and in articles too; a page may call its article "with-sidebar", or a section of it "related-work".
+#: The hints that hold for articles too, whatever they hold; a page may call its article "with-sidebar".
 STRONG_HINTS = frozenset("ad ads advert adverts advertisement comment comments disqus replies reply sponsored".split())
+#: The hints that hold for pieces of a line too; highlighted code has comments as well.
+ADVERTS = frozenset("ad ads advert adverts advertisement sponsored".split())
 #: Headings and paragraphs, whose ids are often made from titles.
 TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
-#: Characters outside links that make a line a sentence or more; such text that no furniture has, and no form for input only.
-SENTENCE, MUCH_TEXT, FORM_TEXT = 40, 500, 200
+#: Characters outside links that make a line a sentence or more, and such text that no furniture has on pages without an article.
+SENTENCE, MUCH_TEXT = 40, 500
 CONTENT = frozenset("article body content entry main post story text".split())
 NOT_HINTS = re.compile(r"^(has|with|no|without|is|show|hide)[-_]", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -61,17 +64,25 @@ def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> b
     return "hidden" in attrs or "display:none" in style or (attrs.get("role") or "").lower() in ROLES
 
 
-def _hint(tag: str, attrs: dict[str, str | None]) -> str:
-    """Whether class names and id hint at furniture: "strong", "weak" or not at all."""
+def _hint(tag: str, attrs: dict[str, str | None], in_text: bool) -> str:
+    """Whether class names and id hint at furniture: "strong", "weak" or not at all.
+
+    Inside a text, ids are often made from titles ("related-work"), so only classes tell there,
+    and of pieces of a line only those that are adverts.
+    """
     if tag in ("html", "body", "main"):
         return ""
     found = ""
-    for name in f"{attrs.get('class') or ''} {'' if tag in TEXTS else attrs.get('id') or ''}".split():
-        words = {w.lower() for w in WORD.findall(name)}
-        if words & HINTS and not NOT_HINTS.match(name):
-            if words & STRONG_HINTS:
+    for attribute in ("class", "id"):
+        if attribute == "id" and tag in TEXTS:
+            continue
+        for name in (attrs.get(attribute) or "").split():
+            words = {w.lower() for w in WORD.findall(name)}
+            if not words & HINTS or NOT_HINTS.match(name):
+                continue
+            if words & (STRONG_HINTS if tag in BLOCKS or not in_text else ADVERTS):
                 return "strong"
-            if not words & CONTENT:
+            if not words & CONTENT and not (in_text and (attribute == "id" or tag not in BLOCKS)):
                 found = "weak"
     return found
 
@@ -91,6 +102,7 @@ class _Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = self.plain = self.links = self.articles = self.texts = self.in_forms = 0
         self.heading = False
+        self.names: Counter[str] = Counter()  # of the open elements
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers aren't used, so they aren't counted."""
@@ -105,6 +117,7 @@ class _Lines(HTMLParser):
     def _close(self, n: int) -> None:
         """Close all open elements from the n-th on."""
         for tag, *_ in self.open[n:]:
+            self.names[tag] -= 1
             self.links -= tag == "a"
             self.articles -= tag in ("article", "main")
             self.texts -= tag in TEXTS
@@ -113,6 +126,8 @@ class _Lines(HTMLParser):
 
     def _close_implied(self, tag: str) -> None:
         ends = ENDS.get(tag, set()) | ({"p"} if tag in BLOCKS else set())
+        if not any(self.names[t] for t in ends):
+            return
         for n in range(len(self.open) - 1, -1, -1):
             if self.open[n][0] in ends:
                 self._close(n)
@@ -141,10 +156,11 @@ class _Lines(HTMLParser):
             self.doubts.append(doubt)
             doubt = len(self.doubts) - 1
             self.forms.add(doubt)
-        if attributes and not hidden and (hint := _hint(tag, attributes)):
+        in_text = self.articles > 0 or self.texts > 0 or self.names["pre"] > 0 or self.names["code"] > 0
+        if attributes and not hidden and (hint := _hint(tag, attributes, in_text)):
             if hint == "strong":
                 hidden = True
-            elif not (self.articles or self.texts or tag == "article" or tag in TEXTS):
+            elif not (self.texts or tag == "article" or tag in TEXTS):
                 if tag in BLOCKS:
                     self.doubts.append(doubt)
                     doubt = len(self.doubts) - 1
@@ -159,6 +175,7 @@ class _Lines(HTMLParser):
         self.articles += tag in ("article", "main")
         self.texts += tag in TEXTS
         self.in_forms += tag == "form"
+        self.names[tag] += 1
         self.open.append((tag, hidden, region, doubt))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -168,10 +185,11 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
             self.heading = False
-        for n in range(len(self.open) - 1, -1, -1):
-            if self.open[n][0] == tag:
-                self._close(n)
-                return
+        if self.names[tag]:
+            n = len(self.open) - 1
+            while self.open[n][0] != tag:
+                n -= 1
+            self._close(n)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
@@ -188,7 +206,7 @@ class _Lines(HTMLParser):
         """The lines that aren't in a doubted element of little text.
 
         Much text is over half of the page's sentences, or a fixed length if the page has no article or the element has one.
-        For a form an article or some paragraphs are enough, as pages may wrap all they hold in one.
+        For a form an article is enough, as pages may wrap all they hold in one.
         """
         text = [0] * len(self.doubts)
         least = SENTENCE if any(line[1] >= SENTENCE for line in self.lines) else 0
@@ -201,7 +219,7 @@ class _Lines(HTMLParser):
         kept = [True]
         for i in range(1, len(text)):
             if i in self.forms:
-                much = i in self.around_articles or text[i] >= FORM_TEXT
+                much = i in self.around_articles
             else:
                 much = text[i] >= MUCH_TEXT and (i in self.around_articles or not self.around_articles)
             kept.append(kept[self.doubts[i]] and (much or 2 * text[i] > text[0]))
@@ -245,8 +263,9 @@ def main_text(html: str | None) -> str:
     smoothed, so that a short paragraph gains from its neighbours, and clustered by a
     threshold, their standard deviation.  A region of the page (an article, or else the
     nearest division) with a dense line is content, and so is a heading right before one;
-    content is kept whole.  On pages without a dense article, so is all in the element around
-    the dense text, as tables, lists and short sections belong to the text too.
+    content is kept whole.  If articles have most of the text, nothing else is content.  On pages
+    without a dense article, so is all in the element around the dense text, as tables, lists and
+    short sections belong to the text too.
     """
     if not html:
         return ""
@@ -259,11 +278,15 @@ def main_text(html: str | None) -> str:
     threshold = min(density.std(), density.max())
     dense = [bool(d >= threshold and line[1]) for line, d in zip(lines, density)]
     content = {line[3] for line, is_dense in zip(lines, dense) if is_dense}
-    if content and not any(parser.regions[i][0] in ("article", "main") for i in content):
+    articles = {i for i in content if parser.regions[i][0] in ("article", "main")}
+    if content and not articles:
         content |= _container(lines, dense, parser.regions)
+    elif 2 * sum(line[1] for line in lines if line[3] in articles) > sum(line[1] for line in lines):
+        content = articles
     kept = [line[3] in content for line in lines]
     for i in range(len(lines) - 2, -1, -1):
-        kept[i] = kept[i] or lines[i][4] and kept[i + 1]
+        titled = lines[i + 1][3] in articles and lines[i + 1][4]  # then a heading before it is the site's
+        kept[i] = kept[i] or lines[i][4] and kept[i + 1] and not titled
     return "\n\n".join(line[0] for line, keep in zip(lines, kept) if keep)
 
 

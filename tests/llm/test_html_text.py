@@ -1,3 +1,6 @@
+import random
+import time
+
 from orgledger.llm.html_text import extract_main_text, main_text
 
 PARAGRAPH = "A paragraph of the story that is long enough to stand out among short lines."
@@ -75,3 +78,60 @@ def test_pages_without_text(spark):
 def test_a_very_long_page():
     assert main_text("<article>" + f"<p>{PARAGRAPH}</p>" * 20_000).count("\n\n") == 19_999
     assert main_text("<div>" * 5000 + PARAGRAPH) == PARAGRAPH
+
+
+def test_pieces_of_a_line_named_like_furniture():
+    code = "<pre><code>x = 1 <span class='token comment'># add one</span>\n<span class='hljs-comment'># so</span></code></pre>"
+    story = f"<article><p>{PARAGRAPH} <math><mi>x</mi><mo>+</mo><mn>1</mn></math> <span class='ad'>Buy</span></p>{code}</article>"
+    assert main_text(FURNITURE.format(story)) == f"{PARAGRAPH} x+1\n\nx = 1 # add one # so"
+
+
+def test_furniture_inside_and_right_before_an_article():
+    inside = [f"<div class='{name}'><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>" for name in ("sidebar", "newsletter", "share", "related")]
+    form = f"<form><p>{PARAGRAPH} {PARAGRAPH} {PARAGRAPH}</p><input></form>"
+    text = f"<p>{PARAGRAPH}</p>" * 12
+    page = f"<body><div>The site</div><div>News and more for all who read</div><article><h1>Title</h1>{text}{''.join(inside)}{form}{text}</article></body>"
+    assert main_text(page) == "\n\n".join(["Title"] + [PARAGRAPH] * 24)
+
+
+def test_stray_end_tags_take_linear_time():
+    start = time.process_time()
+    assert main_text(f"<article><p>{PARAGRAPH}" + "<i></x>" * 100_000 + "</article>") == PARAGRAPH
+    assert time.process_time() - start < 20
+
+
+def test_nested_pages_with_known_text():
+    """Pages made up of known text and furniture, nested at random."""
+    draw = random.Random(4)
+
+    def words(n):
+        return " ".join("".join(draw.choice("abcdefgh") for _ in range(draw.randrange(2, 9))) for _ in range(n))
+
+    def furniture():
+        text = words(draw.randrange(1, 30))
+        return draw.choice(("<nav><a>{}</a></nav>", "<aside>{}</aside>", "<div class='ad'>{}</div>", "<form>{}<input></form>", "<div class='cookie-notice'>{}</div>", "<script>{}</script>", "<footer>{}</footer>")).format(text)
+
+    def content(depth, known):
+        html = ""
+        for _ in range(draw.randrange(2, 6)):
+            kind = draw.randrange(5)
+            if kind == 0 and depth:
+                html += draw.choice(("<div>{}</div>", "<section>{}</section>", "<blockquote>{}</blockquote>")).format(content(depth - 1, known))
+            elif kind == 1:
+                html += furniture()
+            elif kind == 2:
+                items = [words(2) for _ in range(3)]
+                known += items
+                html += "<ul>" + "".join(f"<li>{i}" for i in items) + "</ul>"
+            else:
+                known.append(words(draw.randrange(15, 60)))
+                html += f"<p>{known[-1]}" + draw.choice(("", "</p>"))
+        return html
+
+    for _ in range(200):
+        known = [words(40)]
+        story = f"<article><p>{known[0]}</p>{content(3, known)}</article>"
+        for _ in range(draw.randrange(3)):
+            story = draw.choice(("<div>{}</div>", "<main>{}</main>", "<form>{}</form>", "<div class='page'><div>{}</div></div>")).format(story)
+        page = f"<html><body><header>{words(5)}</header>{furniture()}{story}{furniture()}{furniture()}</body></html>"
+        assert main_text(page) == "\n\n".join(known), page
