@@ -79,20 +79,37 @@ def area_gender_employment(memberships: DataFrame, hr: DataFrame) -> DataFrame:
     )
 
 
-def area_role_mix(memberships: DataFrame, hr: DataFrame, roles: DataFrame) -> DataFrame:
-    """Distinct persons per area, type of first role (looked up by display name), gender
-    and employment type."""
+def _area_role_types(memberships: DataFrame, roles: DataFrame) -> DataFrame:
+    """The areas and types of first role (looked up by display name) of each person."""
     role_type = F.broadcast(roles.select(F.col("role").alias("_role_name"), "role_type"))
     people = memberships.select("area_name", "person_key", "role").distinct()
     typed = people.join(role_type, people["role"] == role_type["_role_name"], "left")
-    joined = typed.select("area_name", "person_key", "role_type").distinct().join(
-        _hr(hr, "gender", "employment_type"), "person_key", "left"
-    )
+    return typed.select("area_name", "person_key", "role_type").distinct()
+
+
+def area_role_mix(memberships: DataFrame, hr: DataFrame, roles: DataFrame) -> DataFrame:
+    """Distinct persons per area, type of first role, gender and employment type."""
+    joined = _area_role_types(memberships, roles).join(_hr(hr, "gender", "employment_type"), "person_key", "left")
     return joined.groupBy("area_name", "role_type", "gender", "employment_type").agg(
         F.count_distinct("person_key").alias("headcount")
     )
 
 
+CUBE_COLUMNS = ("area_name", "role_type", "gender", "age_band", "employment_type")
+
+
+def workforce_headcount_cube(memberships: DataFrame, hr: DataFrame, roles: DataFrame) -> DataFrame:
+    """Distinct persons for every combination of area, role type and HR attributes, with all subtotals.
+
+    ``subset`` names the columns that a row is grouped by, so a NULL in one of them is a value
+    and elsewhere stands for all.  A person in several groups counts once in their subtotal.
+    """
+    persons = _area_role_types(memberships, roles).join(_hr(hr, "gender", "age_band", "employment_type"), "person_key", "left")
+    counted = persons.cube(*CUBE_COLUMNS).agg(F.count_distinct("person_key").alias("headcount"), *[F.grouping(c).alias(f"_all_{c}") for c in CUBE_COLUMNS])
+    named = F.concat_ws(",", *[F.when(F.col(f"_all_{c}") == 0, F.lit(c)) for c in CUBE_COLUMNS])
+    return counted.select(named.alias("subset"), *CUBE_COLUMNS, "headcount")
+
+
 def area_roster(memberships: DataFrame, area: str = ROSTER_AREA) -> DataFrame:
     return memberships.where(F.col("area_name") == area).select(
         "person_name",
@@ -186,6 +203,11 @@ def build_area_role_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return area_role_mix(current_memberships(src), src.table("hr_records"), src.roles())
 
 
+def build_workforce_headcount_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return workforce_headcount_cube(current_memberships(src), src.table("hr_records"), src.roles())
+
+
 def build_person_tenure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tenure in days and years of every current person at a fixed date."""
     return person_tenure(Sources(spark, source_dir).current("person_extract", ["id", "person_key", "start_date"]))

@@ -149,6 +149,11 @@ class HistoryStore:
         self.store.mark(folder, WHOLE)
         self.store.finish(folder)
 
+    def latest_counts(self) -> tuple[int, int]:
+        """How many open versions the newest commit has, and how many it closed."""
+        states = {r[self.STATE]: r["count"] for r in self.store.read_latest().groupBy(self.STATE).count().collect()}
+        return states.get("open", 0), states.get("closed", 0)
+
     def _folders(self) -> tuple[list[str], list[str]]:
         """Folders of commits: those that a later :meth:`replace` stands for, and those in use."""
         paths = [path for _, _, path in self.store._committed()]
