@@ -70,7 +70,9 @@ def test_retention(spark, extracts, tmp_path):
 
 def test_copies_of_earlier_processes_are_named_not_removed(spark, extracts, tmp_path):
     root = f"{tmp_path}/team"
-    apply_runs(extracts["team"], HistoryStore(spark, root), run_micros(extracts["team"]))
+    runs = run_micros(extracts["team"])
+    for due in (runs[:1], runs):  # two earlier processes, with a commit each
+        apply_runs(extracts["team"], HistoryStore(spark, root), due)
     later = HistoryStore(spark, root)
     history = later.read_history()
     later.replace(history.where("id = 'a'"))
