@@ -187,10 +187,11 @@ def system_names(systems: str = "systems"):
 
 
 def activity_rollup(
-    activities: DataFrame, links: DataFrame, documents: DataFrame, directory: DataFrame
+    activities: DataFrame, links: DataFrame, documents: DataFrame, directory: DataFrame, with_id: bool = False
 ) -> DataFrame:
     """One row per active activity with at least one system, listing its teams, their
-    areas, linked active documents and those documents' teams and areas.
+    areas, linked active documents and those documents' teams and areas.  ``with_id`` puts
+    ``activity_id`` in front.
 
     Each list is built by its own aggregation at activity grain and then joined, so the
     teams x systems x documents product of a single join never materialises.
@@ -231,6 +232,7 @@ def activity_rollup(
         .join(doc_team_lists, "activity_id", "left")
     )
     return out.select(
+        *["activity_id"] * with_id,
         activity_no("number").alias("activity_no"),
         "department",
         F.get(F.col("sections"), 0)["name"].alias("section"),

@@ -13,10 +13,12 @@ local disk, HDFS and object stores.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
 #: Marks a version that holds a whole history, whatever was committed before.
@@ -89,8 +91,18 @@ class VersionedStore:
         self._written.add(self._Path(folder).getName())
         return folder
 
-    def mark(self, folder: str, name: str) -> None:
-        self._fs.create(self._Path(folder, name), True).close()
+    def mark(self, folder: str, name: str, text: str = "") -> None:
+        """Write a small file beside a version's data, which readers of the data skip."""
+        stream = self._fs.create(self._Path(folder, name), True)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+
+    def read_mark(self, folder: str, name: str) -> str:
+        stream = self._fs.open(self._Path(folder, name))
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     def finish(self, folder: str) -> None:
         self.mark(folder, MARKER)
@@ -113,6 +125,71 @@ class VersionedStore:
         return self.spark.read.parquet(folder)
 
 
+class KeyedStore:
+    """Rows by key, spread over buckets, of which an update rewrites only those that it touches.
+
+    Rows that share a key are replaced together.  A version folder holds the buckets that its
+    update touched, and a note that names them; a bucket's rows are those of the newest version
+    that holds it.  ``buckets`` must stay the same for one ``root``.
+    """
+
+    BUCKET = "_bucket"
+    NOTE = "_BUCKETS"
+
+    def __init__(self, spark: SparkSession, root: str, key: list[str], buckets: int = 32):
+        self.spark = spark
+        self.key = key
+        self.buckets = buckets
+        self.store = VersionedStore(spark, root)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+
+    def _newest(self) -> tuple[StructType | None, dict[int, str]]:
+        """The columns of the newest version, and the folder that holds each bucket's rows."""
+        schema, folders = None, {}
+        for _, _, path in self.store._committed():
+            note = json.loads(self.store.read_mark(path, self.NOTE))
+            if note["buckets"] != self.buckets:
+                raise ValueError(f"{self.store.root} has {note['buckets']} buckets, not {self.buckets}")
+            schema = StructType.fromJson(note["schema"])
+            folders |= {bucket: f"{path}/{self.BUCKET}={bucket}" for bucket in note["touched"]}
+        return schema, folders
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """All rows, or those of some buckets; None before the first update."""
+        schema, folders = self._newest()
+        if schema is None:
+            return None
+        wanted = [path for bucket, path in folders.items() if buckets is None or bucket in buckets]
+        paths = [path for path in wanted if self.store._fs.exists(self.store._Path(path))]  # a bucket may have lost all rows
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def update(self, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows with their keys.
+
+        Stored rows with a key of ``replaced`` go too, whether or not ``rows`` has that key.
+        """
+        rows = rows.persist()
+        try:
+            keys = rows.select(*self.key)
+            keys = (keys if replaced is None else keys.unionByName(replaced.select(*self.key))).distinct()
+            touched = sorted(r[0] for r in keys.select(self._bucket()).distinct().collect())
+            stored = self.read(touched)
+            if stored is None:
+                result = rows
+            else:
+                gone = keys.select(*[F.col(c).alias(f"_gone{i}") for i, c in enumerate(self.key)])
+                same = [F.col(c).eqNullSafe(F.col(f"_gone{i}")) for i, c in enumerate(self.key)]
+                result = stored.join(gone, same, "left_anti").unionByName(rows, allowMissingColumns=True)
+            folder = self.store.begin()
+            result.withColumn(self.BUCKET, self._bucket()).repartition(self.BUCKET).write.partitionBy(self.BUCKET).parquet(folder)
+            self.store.mark(folder, self.NOTE, json.dumps({"buckets": self.buckets, "touched": touched, "schema": result.schema.jsonValue()}))
+            self.store.finish(folder)
+        finally:
+            rows.unpersist()
+
+
 class HistoryStore:
     """A type-2 history kept as open versions plus immutable deltas of closed versions.
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgledger.session import scratch_folder
-from orgledger.sources.store import VersionedStore
+from orgledger.sources.store import KeyedStore
 from orgledger.sources.tables import table_path
-from orgledger.streaming.common import file_stream, replace_keys, run_to_end
+from orgledger.streaming.common import file_stream, run_to_end
 
 ANSWER_KEY = ["doc_id", "requirement_no", "criterion_id"]
 
@@ -32,7 +32,7 @@ def stream_latest_answers(spark: SparkSession, source: str, root: str, max_files
     )
     stream = file_stream(spark, source, max_files)
     latest = stream.groupBy(*ANSWER_KEY).agg(newest.alias("_top"), F.count(F.lit(1)).alias("versions"))
-    store = VersionedStore(spark, f"{root}/result")
+    store = KeyedStore(spark, f"{root}/result", ANSWER_KEY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -44,10 +44,10 @@ def stream_latest_answers(spark: SparkSession, source: str, root: str, max_files
             "_top.changed_at",
             "versions",
         )
-        replace_keys(store, rows, ANSWER_KEY)
+        store.update(rows)
 
     run_to_end(latest.writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint")
-    return store.read_latest()
+    return store.read()
 
 
 def build_stream_latest_answers(spark: SparkSession, source_dir: str) -> DataFrame:

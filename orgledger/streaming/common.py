@@ -1,9 +1,8 @@
-"""Shared pieces of the streaming jobs: file sources, landing folders and result merges."""
+"""Shared pieces of the streaming jobs: file sources and landing folders."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from orgledger.sources.store import VersionedStore
@@ -50,17 +49,3 @@ class Landing:
         if not self._store._fs.exists(self._store._Path(self.root)) or not values:
             return None
         return self.spark.read.parquet(self.root).where(F.col(column).isin(values)).distinct()
-
-
-def replace_keys(store: VersionedStore, updates: DataFrame, keys: list[str], scope: str | None = None) -> DataFrame:
-    """New version of ``store``: rows of ``updates`` replace earlier rows with their keys.
-
-    With ``scope`` set, every earlier row whose ``scope`` value occurs in ``updates`` is
-    replaced (the updates are complete for that value).
-    """
-    previous = store.read_latest()
-    if previous is None:
-        return store.commit(updates)
-    match = [scope] if scope else keys
-    kept = previous.join(updates.select(*match).distinct(), match, "left_anti")
-    return store.commit(kept.unionByName(updates))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from orgledger.plans.trends import headcount_by_area_per_run
 from orgledger.session import scratch_folder
-from orgledger.sources.store import VersionedStore
+from orgledger.sources.store import KeyedStore
 from orgledger.sources.tables import RUN_COL, table_path
-from orgledger.streaming.common import Landing, file_stream, replace_keys, run_to_end
+from orgledger.streaming.common import Landing, file_stream, run_to_end
 
 _COMMON = ("source", RUN_COL, "id", "name", "status", "area_id", "area_type", "members", "person_key", "start_date", "resource_type")
 
@@ -40,7 +40,7 @@ def stream_area_headcount(
         .unionByName(_tagged(file_stream(spark, persons, max_files), "person"))
     )
     landing = Landing(spark, f"{root}/landing", ["run_micros"])
-    store = VersionedStore(spark, f"{root}/result")
+    store = KeyedStore(spark, f"{root}/result", [RUN_COL])
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("run_micros", F.unix_micros(RUN_COL))
@@ -50,19 +50,15 @@ def stream_area_headcount(
             return
         landing.add(tagged)
         scope = landing.read("run_micros", runs).drop("run_micros")
-        touched = batch.select(RUN_COL).distinct()
         team_rows = scope.where(F.col("source") == "team")
         area_rows = scope.where(F.col("source") == "area")
         person_rows = scope.where(F.col("source") == "person")
         counts = headcount_by_area_per_run(team_rows, area_rows, person_rows)
         runs = team_rows.select(RUN_COL).distinct()
-        counts = counts.join(runs, RUN_COL, "left_semi")
-        stale = touched.join(counts.select(RUN_COL).distinct(), RUN_COL, "left_anti")
-        empty = stale.select(RUN_COL, *[F.lit(None).cast(t).alias(c) for c, t in (("area_id", "string"), ("area_name", "string"), ("headcount", "bigint"))])
-        replace_keys(store, counts.unionByName(empty), [RUN_COL, "area_id"], scope=RUN_COL)
+        store.update(counts.join(runs, RUN_COL, "left_semi"), replaced=batch.select(RUN_COL))
 
     run_to_end(stream.writeStream.foreachBatch(recompute), f"{root}/checkpoint")
-    return store.read_latest().where(F.col("area_id").isNotNull())
+    return store.read()
 
 
 def build_stream_area_headcount(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgledger.session import scratch_folder
-from orgledger.sources.store import VersionedStore
+from orgledger.sources.store import KeyedStore
 from orgledger.sources.tables import table_path
-from orgledger.streaming.common import Landing, file_stream, replace_keys, run_to_end
+from orgledger.streaming.common import Landing, file_stream, run_to_end
 
 COUNTERS = ("n_relevant", "n_documented", "n_in_progress", "n_not_started")
 DEFAULT_BUCKETS = 64
@@ -34,7 +34,7 @@ def stream_link_progress(
     """
     stream = file_stream(spark, source, max_files)
     landing = Landing(spark, f"{root}/landing", ["bucket"])
-    store = VersionedStore(spark, f"{root}/result")
+    store = KeyedStore(spark, f"{root}/result", ["activity_id"])
     bucket = F.pmod(F.xxhash64("activity_id"), F.lit(buckets))
 
     def recompute(batch: DataFrame, batch_id: int) -> None:
@@ -44,10 +44,10 @@ def stream_link_progress(
         landing.add(batch.withColumn("bucket", bucket))
         touched = batch.select("activity_id").distinct()
         scope = landing.read("bucket", touched_buckets).drop("bucket").join(touched, "activity_id", "left_semi")
-        replace_keys(store, link_progress(scope), ["activity_id"])
+        store.update(link_progress(scope))
 
     run_to_end(stream.writeStream.outputMode("append").foreachBatch(recompute), f"{root}/checkpoint")
-    return store.read_latest()
+    return store.read()
 
 
 def build_stream_link_progress(spark: SparkSession, source_dir: str) -> DataFrame:
