@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 import pyarrow as pa
@@ -99,21 +100,21 @@ def _larger(a: int | None, b: int | None) -> int | None:
     return b if a is None or b is not None and b > a else a
 
 
-def merged_groups(most: int | None = None):
+def merged_groups(most: int = 500_000):
     """For ``mapInArrow``: one row per digest from rows of digest, id to keep and size.
 
-    The index holds the one live document of each text; a newer copy replaces it.  With
-    ``most``, the index is passed on and emptied when it has so many digests, which suits a
-    first pass whose results are merged again.
+    The index holds the one live document of each text; a newer copy replaces it.  An index of
+    ``most`` digests is passed on and begun anew with the digest of the last row alone.  So rows
+    sorted by digest give one row for each, however many there are; otherwise a digest may come
+    several times, and its rows are merged again later.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = CuckooIndex()
 
         def rows() -> Iterator[pa.RecordBatch]:
-            entries = list(index.items())
-            for i in range(0, len(entries), 10_000):
-                part = entries[i : i + 10_000]
+            entries = index.items()
+            while part := list(islice(entries, 10_000)):
                 columns = [pa.array([d for d, _ in part], pa.binary()), *[pa.array([v[n] for _, v in part], pa.int64()) for n in (0, 1)]]
                 yield pa.RecordBatch.from_arrays(columns, ["digest", "keep_id", "group_size"])
 
@@ -121,9 +122,11 @@ def merged_groups(most: int | None = None):
             for digest, doc_id, size in zip(*(c.to_pylist() for c in batch.columns)):
                 live = index.delete(digest)
                 index.insert(digest, (doc_id, size) if live is None else (_larger(live[0], doc_id), live[1] + size))
-            if most and len(index) >= most:
+            if len(index) >= most:
+                last = index.delete(digest)
                 yield from rows()
                 index = CuckooIndex()
+                index.insert(digest, last)
         yield from rows()
 
     return merge
@@ -160,12 +163,13 @@ def exact_duplicates(docs: DataFrame, scratch: Scratch, doc_id: str = "doc_id",
 
     Texts are read once; from there on only ids and digests move.  Each partition merges its
     copies before the shuffle, so a text that fills a third of the table adds one row for each.
+    After it digests come sorted, so an index never holds more than a fixed number of them.
     """
     digests = scratch.keep(
         docs.select(F.col(doc_id).cast("long"), F.col(text).cast("binary")).mapInArrow(_digests, "doc_id long, digest binary"), "digests"
     )
-    first = digests.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")).mapInArrow(merged_groups(most=500_000), GROUPS)
-    groups = first.repartition("digest").mapInArrow(merged_groups(), GROUPS)
+    first = digests.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")).mapInArrow(merged_groups(), GROUPS)
+    groups = first.repartition("digest").sortWithinPartitions("digest").mapInArrow(merged_groups(), GROUPS)
     return digests.join(groups, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )

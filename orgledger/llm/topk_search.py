@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 QUERIES_PER_BLOCK = 1024
 ROWS_PER_SHARD = 4096
+#: More shards than this share tasks, as Spark's driver keeps track of every task.
+MOST_TASKS = 20_000
 
 PAIR = "block int, query_ids binary, query_weights binary, row_ids binary, row_weights binary"
 HITS = "query_id long, vec_id long, score long"
@@ -83,7 +85,7 @@ def _pack_queries(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _pack_shard(rows: pd.DataFrame) -> pd.DataFrame:
     ids, weights = _packed(rows)
-    return pd.DataFrame({"row_ids": [ids], "row_weights": [weights]})
+    return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "row_ids": [ids], "row_weights": [weights]})
 
 
 def _unpack(ids: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +130,8 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     fit in 64 bits.  An empty input gives an empty result.
 
     Every shard of rows meets every block of queries once.  Both have a fixed size, so a task
-    holds one pair of them however large the inputs are; shards send on at most ``k`` rows for
-    each query, and these are merged.
+    holds one pair of them however large the inputs are.  The blocks are sent to the shards, which
+    have a task each; shards send on at most ``k`` rows for each query, and these are merged.
     """
     def usable(df: DataFrame) -> DataFrame:
         return df.select("id", "weights").where(F.col("id").isNotNull() & ~F.exists("weights", lambda x: x.isNull()))
@@ -139,10 +141,11 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     rows, queries = usable(rows), usable(queries)
     n_queries, n_rows = queries.count(), rows.count()
-    n_blocks = max(1, -(-n_queries // QUERIES_PER_BLOCK))
+    n_shards = max(1, -(-n_rows // ROWS_PER_SHARD))
     blocks = queries.withColumn("block", part(QUERIES_PER_BLOCK, n_queries)).groupBy("block").applyInPandas(_pack_queries, "block int, query_ids binary, query_weights binary")
-    shards = rows.withColumn("shard", part(ROWS_PER_SHARD, n_rows)).groupBy("shard").applyInPandas(_pack_shard, "row_ids binary, row_weights binary")
-    pairs = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(blocks, "block")
+    shards = rows.withColumn("shard", part(ROWS_PER_SHARD, n_rows)).groupBy("shard").applyInPandas(_pack_shard, "shard int, row_ids binary, row_weights binary")
+    sent = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    pairs = shards.repartition(min(n_shards, MOST_TASKS), "shard").join(sent, "shard")
     hits = pairs.select(*[c.split()[0] for c in PAIR.split(", ")]).mapInPandas(search_pairs(k), HITS)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
