@@ -10,17 +10,19 @@ are offered:
   lists by pattern expect.
 
 Both keep every input row: a row whose list matches nothing yields one row with NULL
-team columns.  Neither uses a nested-loop join for ordinary ids: the substring rule
-generates the candidate substrings of the joined text (one per position and id length)
-and equi-joins them with the directory, then confirms each candidate with ``LIKE``.
+team columns.  Neither uses a nested-loop join for ordinary ids: the substring rule looks
+for each id only in texts that hold its rarest gram (a few consecutive characters), and
+confirms these with ``LIKE``.  Each distinct text is searched once, however many rows have it.
 Only ids made entirely of wildcards, which match nearly every text, take a theta join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Characters in a gram; ids without so many between wildcards have shorter ones.
+GRAM = 8
 LIKE_ESCAPE = "\u0000"  # no escape character in practice: backslashes in ids stay literal
 
 
@@ -56,7 +58,7 @@ def match_id_list(
     if mode == "exact":
         return _match_exact(df, ids, row_key, directory, dir_key)
     if mode == "substring":
-        return _match_substring(df, ids, row_key, directory, dir_key)
+        return _match_substring(df, ids, directory, dir_key)
     raise ValueError(f"unknown match mode {mode!r}")
 
 
@@ -66,53 +68,40 @@ def _match_exact(df, ids, row_key, directory, dir_key):
     return _with_placeholders(df, matched, [*row_key, ids], directory)
 
 
-def _anchor(col):
-    """Longest run of characters of an id that are not LIKE wildcards."""
-    segments = F.split(col, "[_%]")
-    ranked = F.transform(segments, lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))
-    return F.get(F.sort_array(ranked, asc=False), 0)["s"]
-
-
-def _substrings(text: str, n: int):
-    """All substrings of length ``n`` of ``text`` (empty when the text is shorter)."""
-    starts = F.sequence(F.lit(1), F.length(text) - F.lit(n - 1))
-    return F.when(
-        F.length(text) >= n, F.transform(starts, lambda i: F.substr(F.col(text), i, F.lit(n)))
-    ).otherwise(F.array().cast("array<string>"))
-
-
-def _match_substring(df, ids, row_key, directory, dir_key):
-    rows = df.select("*", F.array_join(F.col(ids), ", ").alias("_text"))
-    dim = directory.select("*", _anchor(F.col(dir_key)).alias("_anchor"))
-    dim = dim.withColumn("_alen", F.coalesce(F.length("_anchor"), F.lit(0)))
-    pattern = F.concat(F.lit("%"), F.col(dir_key), F.lit("%"))
-    confirm = F.like(F.col("_text"), pattern, F.lit(LIKE_ESCAPE))
-    out_cols = [*rows.columns, *directory.columns]
-
-    # Distinct anchor lengths are few (bounded by the longest id), so the candidate
-    # substrings of a row grow with its text length only.
-    all_lengths = sorted(r[0] for r in dim.select("_alen").distinct().collect())
-    lengths = [n for n in all_lengths if n > 0]
-    parts = []
-    if lengths:
-        per_length = [_substrings("_text", n) for n in lengths]
-        subs = F.array_distinct(F.flatten(F.array(*per_length)))
-        cand = rows.select("*", F.explode(subs).alias("_sub"))
-        hit = cand.join(dim.where(F.col("_alen") > 0), F.col("_sub") == F.col("_anchor"), "inner")
-        parts.append(hit.where(confirm).select(out_cols))
-    # Ids made only of wildcards (anchor length 0) match almost every text, so their
-    # output is the product itself; that branch exists only when such ids do.
-    if 0 in all_lengths:
-        wild = dim.where(F.col("_alen") == 0)
-        parts.append(rows.join(wild, confirm, "inner").select(out_cols))
-    if not parts:
-        empty = [F.lit(None).cast(directory.schema[c].dataType).alias(c) for c in directory.columns]
-        parts.append(rows.where(F.lit(False)).select(*rows.columns, *empty))
-
-    matched = parts[0]
-    for part in parts[1:]:
-        matched = matched.unionByName(part)
-    return _with_placeholders(rows, matched, [*row_key, ids], directory).drop("_text")
+def _grams(text: Column, n: Column | int) -> Column:
+    """All runs of ``n`` characters of ``text``, each once (none if the text is shorter)."""
+    n = F.lit(n) if isinstance(n, int) else n
+    last = F.length(text) - n + 1
+    return F.when(last > 0, F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.substr(text, i, n)))).otherwise(F.array().cast("array<string>"))
+
+
+def texts_holding_ids(texts: DataFrame, id_values: DataFrame) -> DataFrame:
+    """All pairs of a ``text`` and an ``id`` that are ``text LIKE '%' || id || '%'``.
+
+    Both inputs have one column of distinct values.  An id can only match texts that hold all of
+    its grams, so the one that the fewest texts hold tells where to look; ids that differ in a few
+    characters are told apart by these.
+    """
+    confirm = F.like("text", F.concat(F.lit("%"), F.col("id"), F.lit("%")), F.lit(LIKE_ESCAPE))
+    literal = F.split("id", "[_%]")
+    sized = id_values.where(F.col("id").isNotNull()).select("id", literal.alias("parts"), F.least(F.array_max(F.transform(literal, F.length)), F.lit(GRAM)).alias("n"))
+    lengths = [r[0] for r in sized.select("n").distinct().collect()]  # at most GRAM + 1 values
+
+    of_ids = sized.where("n > 0").select("id", F.explode(F.array_distinct(F.flatten(F.transform("parts", lambda p: _grams(p, F.col("n")))))).alias("gram"))
+    of_texts = texts.select("text", F.explode(F.flatten(F.array(*[_grams(F.col("text"), n) for n in lengths if n > 0], F.array().cast("array<string>")))).alias("gram"))
+    counts = of_texts.join(of_ids.select("gram").distinct(), "gram", "left_semi").groupBy("gram").agg(F.count(F.lit(1)).alias("texts"))
+    rarest = of_ids.join(counts, "gram", "left").groupBy("id").agg(F.min(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "gram")).alias("rarest"))
+    found = of_texts.join(rarest.where("rarest.texts > 0").select("id", "rarest.gram"), "gram").where(confirm).select("text", "id")
+    # Ids made only of wildcards match almost every text, so their output is the product itself.
+    return found.unionByName(texts.join(sized.where("n = 0").select("id"), confirm)) if 0 in lengths else found
+
+
+def _match_substring(df, ids, directory, dir_key):
+    rows = df.withColumn("_text", F.array_join(F.col(ids), ", "))
+    texts = rows.select(F.col("_text").alias("text")).where(F.col("text").isNotNull()).distinct()
+    found = texts_holding_ids(texts, directory.select(F.col(dir_key).alias("id")).distinct())
+    teams = found.join(directory, found["id"] == directory[dir_key]).select("text", *directory.columns)
+    return rows.join(teams, rows["_text"] == teams["text"], "left").drop("_text", "text")
 
 
 def explode_ids_outer(df: DataFrame, ids: str, directory: DataFrame, dir_key: str = "team_id") -> DataFrame:

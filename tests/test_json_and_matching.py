@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from orgledger.operators.matching import match_id_list
+import random
+import re
+
+from orgledger.operators.matching import match_id_list, texts_holding_ids
 from orgledger.operators.members import member_entries
 
 # Made-up member lists covering the ways a delivered list can be broken.
@@ -73,3 +76,24 @@ def test_rows_without_key_still_get_one_result_each(spark):
     for mode in ("exact", "substring"):
         got = sorted((r.team_ids[0], r.team_id) for r in match_id_list(docs, "team_ids", ["doc_id"], teams, mode=mode).collect())
         assert got == sorted([("t1", "t1"), ("zz", None)], key=repr), mode
+
+
+def test_ids_in_texts_equal_trying_each_pair(spark):
+    draw = random.Random(8)
+    ids = {f"team_{i:04d}" for i in range(0, 60, 7)} | {"".join(draw.choices("ab_%é.", k=draw.randrange(0, 12))) for _ in range(60)} | {"long-id-with-1-end", "long-id-with-2-end"}
+    texts = {", ".join(draw.choices(sorted(ids) + ["team-0007", "zz", "TEAM_0007"], k=draw.randrange(0, 5))) for _ in range(80)}
+
+    def like(text: str, value: str) -> bool:
+        pattern = "".join({"_": ".", "%": ".*"}.get(c, re.escape(c)) for c in value)
+        return re.search(pattern, text, re.DOTALL) is not None
+
+    frames = [spark.createDataFrame([(v,) for v in values], f"{name} string") for values, name in ((texts, "text"), ([*ids, None], "id"))]
+    found = [tuple(r) for r in texts_holding_ids(*frames).collect()]
+    assert sorted(found) == sorted((t, i) for t in texts for i in ids if like(t, i))
+
+
+def test_ids_with_text_need_no_nested_loop(spark):
+    ids = spark.range(300).selectExpr("format_string('team_%04d', id) id")
+    plan = texts_holding_ids(ids.withColumnRenamed("id", "text"), ids)
+    assert plan.count() == 300
+    assert "NestedLoop" not in plan._jdf.queryExecution().toString() and "Cartesian" not in plan._jdf.queryExecution().toString()
