@@ -145,7 +145,8 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     blocks = queries.withColumn("block", part(QUERIES_PER_BLOCK, n_queries)).groupBy("block").applyInPandas(_pack_queries, "block int, query_ids binary, query_weights binary")
     shards = rows.withColumn("shard", part(ROWS_PER_SHARD, n_rows)).groupBy("shard").applyInPandas(_pack_shard, "shard int, row_ids binary, row_weights binary")
     sent = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    pairs = shards.repartition(min(n_shards, MOST_TASKS), "shard").join(sent, "shard")
+    # Spark takes what is sent to be as small as the blocks; the merge join keeps it from collecting all of it on the driver for a broadcast.
+    pairs = sent.hint("merge").join(shards.repartition(min(n_shards, MOST_TASKS), "shard"), "shard")
     hits = pairs.select(*[c.split()[0] for c in PAIR.split(", ")]).mapInPandas(search_pairs(k), HITS)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

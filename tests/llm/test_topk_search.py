@@ -2,6 +2,7 @@ import numpy as np
 
 from orgledger.llm import topk_search
 from orgledger.llm.topk_search import quantised, top_k
+from tests.plan_text import broadcasts_exploded_rows
 
 
 def brute_force(rows: dict[int, list[int]], queries: list[int], k: int) -> list[tuple]:
@@ -40,3 +41,8 @@ def test_quantised_rounds_down_and_drops_unusable(spark):
     rows = [([0.5, -0.001],), ([],), ([1.0, None],), ([float("nan")],), ([float("-inf")],), (None,)]
     df = spark.createDataFrame(rows, "v array<float>")
     assert [r[0] for r in df.select(quantised(df.v)).collect()] == [[128, -1], [], None, None, None, None]
+
+
+def test_blocks_sent_to_every_shard_are_not_collected_for_a_broadcast(spark):
+    rows = spark.range(100).selectExpr("id", "array(id, -id) weights")
+    assert not broadcasts_exploded_rows(top_k(rows, rows.where("id % 50 = 0")))
