@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Characters in a gram; ids without so many between wildcards have shorter ones.
 GRAM = 8
+#: How many characters of text one task takes apart.
+CHARS_PER_TASK = 1_000_000
 LIKE_ESCAPE = "\u0000"  # no escape character in practice: backslashes in ids stay literal
 
 
@@ -81,17 +83,27 @@ def texts_holding_ids(texts: DataFrame, id_values: DataFrame) -> DataFrame:
     Both inputs have one column of distinct values.  An id can only match texts that hold all of
     its grams, so the one that the fewest texts hold tells where to look; ids that differ in a few
     characters are told apart by these.
+
+    A text has about as many grams as characters, so tasks get texts of a bounded total length, and
+    only hashes of grams and texts are moved.  Spark takes the grams to be as small as the texts
+    they come from; the merge joins keep it from collecting them on the driver for a broadcast.
     """
     confirm = F.like("text", F.concat(F.lit("%"), F.col("id"), F.lit("%")), F.lit(LIKE_ESCAPE))
     literal = F.split("id", "[_%]")
     sized = id_values.where(F.col("id").isNotNull()).select("id", literal.alias("parts"), F.least(F.array_max(F.transform(literal, F.length)), F.lit(GRAM)).alias("n"))
     lengths = [r[0] for r in sized.select("n").distinct().collect()]  # at most GRAM + 1 values
-
-    of_ids = sized.where("n > 0").select("id", F.explode(F.array_distinct(F.flatten(F.transform("parts", lambda p: _grams(p, F.col("n")))))).alias("gram"))
-    of_texts = texts.select("text", F.explode(F.flatten(F.array(*[_grams(F.col("text"), n) for n in lengths if n > 0], F.array().cast("array<string>")))).alias("gram"))
-    counts = of_texts.join(of_ids.select("gram").distinct(), "gram", "left_semi").groupBy("gram").agg(F.count(F.lit(1)).alias("texts"))
-    rarest = of_ids.join(counts, "gram", "left").groupBy("id").agg(F.min(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "gram")).alias("rarest"))
-    found = of_texts.join(rarest.where("rarest.texts > 0").select("id", "rarest.gram"), "gram").where(confirm).select("text", "id")
+    chars = texts.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+    dealt = texts.repartition(1 + chars * len(lengths) // CHARS_PER_TASK, "text")
+
+    def hashed(grams: Column) -> Column:
+        return F.explode(F.transform(grams, lambda g: F.xxhash64(g))).alias("gram")
+
+    of_ids = sized.where("n > 0").select("id", hashed(F.array_distinct(F.flatten(F.transform("parts", lambda p: _grams(p, F.col("n")))))))
+    of_texts = dealt.select(F.xxhash64("text").alias("place"), hashed(F.flatten(F.array(*[_grams(F.col("text"), n) for n in lengths if n > 0], F.array().cast("array<string>")))))
+    counts = of_texts.groupBy("gram").agg(F.count(F.lit(1)).alias("texts"))
+    rarest = of_ids.join(counts.hint("merge"), "gram", "left").groupBy("id").agg(F.min(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "gram")).alias("rarest"))
+    places = of_texts.hint("merge").join(rarest.where("rarest.texts > 0").select("id", "rarest.gram"), "gram").select("place", "id")
+    found = places.join(texts.withColumn("place", F.xxhash64("text")).hint("merge"), "place").where(confirm).select("text", "id").distinct()
     # Ids made only of wildcards match almost every text, so their output is the product itself.
     return found.unionByName(texts.join(sized.where("n = 0").select("id"), confirm)) if 0 in lengths else found
 

@@ -6,6 +6,7 @@ import random
 import re
 
 from orgledger.operators.matching import match_id_list, texts_holding_ids
+from tests.plan_text import broadcasts_exploded_rows
 from orgledger.operators.members import member_entries
 
 # Made-up member lists covering the ways a delivered list can be broken.
@@ -97,3 +98,8 @@ def test_ids_with_text_need_no_nested_loop(spark):
     plan = texts_holding_ids(ids.withColumnRenamed("id", "text"), ids)
     assert plan.count() == 300
     assert "NestedLoop" not in plan._jdf.queryExecution().toString() and "Cartesian" not in plan._jdf.queryExecution().toString()
+
+
+def test_grams_of_texts_are_not_collected_for_a_broadcast(spark):
+    ids = spark.range(300).selectExpr("format_string('team_%04d', id) id")
+    assert not broadcasts_exploded_rows(texts_holding_ids(ids.withColumnRenamed("id", "text"), ids))
