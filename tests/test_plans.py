@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from orgledger.plans import compliance, directory, quality, trends, workforce
+from tests.plan_text import broadcasts_exploded_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 NESTED = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -46,3 +47,17 @@ def test_filters_reach_the_scan(spark, sf_small):
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "PushedFilters: [IsNotNull(extracted_at), IsNotNull(status), EqualTo(extracted_at,ScalarSubquery" in plan
     assert "EqualTo(status,ACTIVE)" in plan
+
+
+def _small_directory(spark):
+    return spark.range(300).selectExpr("format_string('team_%04d', id) team_id", "'Team' team_name", "'Area' area_name")
+
+
+def _small_documents(spark):
+    return spark.range(300).selectExpr("cast(id as string) doc_id", "id number", "'Title' title", "'Unit' department", "array(format_string('team_%04d', id)) team_ids", "true active")
+
+
+def test_document_teams_by_text_do_not_broadcast_grams(spark):
+    matches = compliance.document_team_matches(_small_documents(spark), _small_directory(spark), match="substring")
+    assert not broadcasts_exploded_rows(matches)
+    assert matches.where("team_name = 'Team'").count() == 300
