@@ -20,8 +20,11 @@ def team_member_pairs(teams: DataFrame, run_col: str = RUN_COL) -> DataFrame:
 
 def team_membership_history(teams: DataFrame, run_col: str = RUN_COL) -> DataFrame:
     """Maximal stretches of consecutive runs in which a person is listed in a team
-    (gaps and islands: run number minus rank within the pair is constant per stretch)."""
-    runs = numbered_runs(teams, run_col)
+    (gaps and islands: run number minus rank within the pair is constant per stretch).
+
+    The runs are the side to broadcast: Spark takes the pairs to be as small as the packed lists
+    they come from, and would send all of them to the one task that has the runs."""
+    runs = F.broadcast(numbered_runs(teams, run_col))
     pairs = team_member_pairs(teams, run_col).select(run_col, "team_id", "person_key").distinct().join(runs, run_col)
     rank = F.row_number().over(Window.partitionBy("team_id", "person_key").orderBy("run_no"))
     islands = pairs.withColumn("_island", F.col("run_no") - rank)

@@ -61,3 +61,10 @@ def test_document_teams_by_text_do_not_broadcast_grams(spark):
     matches = compliance.document_team_matches(_small_documents(spark), _small_directory(spark), match="substring")
     assert not broadcasts_exploded_rows(matches)
     assert matches.where("team_name = 'Team'").count() == 300
+
+
+def test_members_of_all_runs_are_not_collected_for_a_broadcast(spark):
+    teams = spark.range(100).selectExpr("cast(id as string) id", "'Team' name", """'[{"ident": "A1"}]' members""", "timestamp_seconds(id % 3) extracted_at")
+    history = trends.team_membership_history(teams)
+    assert not broadcasts_exploded_rows(history)
+    assert history.count() == 100
