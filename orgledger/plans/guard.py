@@ -26,7 +26,7 @@ def apply_guarded(store: HistoryStore, rows: DataFrame, micros: int, most_missin
     before = missing = 0
     open_versions = store.read_open()
     if open_versions is not None:
-        delivered = rows.select(key).distinct().withColumn("_delivered", F.lit(1))
+        delivered = rows.select(key).distinct().withColumn("_delivered", F.lit(1)).hint("merge")  # as many as open versions: none to broadcast
         before, missing = open_versions.select(key).join(delivered, key, "left").agg(F.count(F.lit(1)), F.count_if(F.col("_delivered").isNull())).first()
     if missing > most_missing * before or rows.isEmpty():
         return True, before, missing, 0, 0, before

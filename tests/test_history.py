@@ -10,12 +10,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from orgledger.operators.scd2 import apply_run, initial_load, run_instant
+from orgledger.operators.scd2 import apply_run, apply_run_parts, initial_load, run_instant
 from orgledger.plans import history
 from orgledger.sources.store import HistoryStore
 from orgledger.streaming.history_stream import stream_history
 from tests.compare import normalise, same_rows, spark_rows, diff
 from tests.history_model import load_runs, replay
+from tests.plan_text import broadcast_parts
 
 UTC = dt.timezone.utc
 
@@ -203,3 +204,10 @@ def test_first_load_equals_applying_each_run(spark, seed):
     columns = ["id", "name", "modified", "extracted_at", "version_id", "valid_from", "valid_to"]
     got, want = (spark_rows(h.select(columns)) for h in (loaded, by_run.read_history()))
     assert same_rows(got, want), diff(got, want)
+
+
+def test_applying_a_run_does_not_broadcast_it(spark):
+    rows = spark.range(100).selectExpr("cast(id as string) id", "'2024-01-02T00:00:00' modified")
+    new_open, closed, _ = apply_run_parts(initial_load(rows), initial_load(rows).select("version_id"), rows, run_instant(0))
+    for df in new_open, closed:
+        assert not any("collect_set" in part and "version_id" not in part for part in broadcast_parts(df))
