@@ -68,3 +68,14 @@ def test_members_of_all_runs_are_not_collected_for_a_broadcast(spark):
     history = trends.team_membership_history(teams)
     assert not broadcasts_exploded_rows(history)
     assert history.count() == 100
+
+
+def test_activity_links_by_text_do_not_broadcast_grams(spark):
+    activities = spark.range(300).selectExpr(
+        "cast(id as string) activity_id", "id number", "'Name' name", "'OPEN' status", "true active", "'P' purpose_code", "'Purpose' purpose", "'Unit' department",
+        "array(format_string('team_%04d', id)) team_ids", "true dpia_needed", "'ref' dpia_ref",
+    )
+    links = spark.range(300).selectExpr("cast(id as string) activity_id", "cast(id as string) doc_id", "1 n_relevant", "1 n_documented", "1 n_in_progress", "1 n_not_started")
+    found = compliance.activity_document_links(activities, links, _small_documents(spark), _small_directory(spark), match="substring")
+    assert not broadcasts_exploded_rows(found)
+    assert found.where("team_name = 'Team' and doc_no is not null").count() == 300
