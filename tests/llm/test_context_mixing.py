@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orgledger.llm.context_mixing import REPEATING, count_bits, score_texts, spell, text_bits, untrained
+from orgledger.llm.context_mixing import WORD_PLACES, Lexicon, TextModel, count_bits, score_texts, spell, text_bits, untrained
 from orgledger.llm.queries import document_likelihood
 
 from .conftest import table
@@ -46,19 +46,50 @@ def test_with_nothing_to_learn_from_or_no_texts(spark, scratch, learn):
 
 def test_repeated_words_cost_what_a_reader_word_by_word_finds():
     draw = random.Random(1)
-    bits = np.array([[3.0, 5.0, 9.0, 2000.0], [4.0, 4.0, 8.0, 1990.0]])
-    codes = np.array([draw.choice((0, 0, 1, 2)) for _ in range(50)] + [3, 0], np.int32)
-    own = bits[bits[:, codes].sum(axis=1).argmin()]
-    needed = [sum(own[c] for c in codes)]
-    for a in REPEATING:
-        seen, total = Counter(), 0.0
-        for i, c in enumerate(codes):
-            total -= math.log2(a * 2.0 ** -own[c] + seen[c]) if seen[c] else math.log2(a) - own[c]
-            total += math.log2(a + i)
-            seen[c] += 1
-        needed.append(total)
-    mean = min(needed) - math.log2(sum(2 ** (min(needed) - x) for x in needed) / len(needed))
-    assert text_bits(codes, bits) == pytest.approx(mean + 1)
+    words = [b"", b"one", b"once", b"two"]
+    model = TextModel(untrained())
+    count_bits(words, model.spelling.counts)
+    model.after[:] = np.random.default_rng(1).integers(0, 3, model.after.shape)
+    model.repeats[:, 1] = 1 + np.arange(len(model.repeats))
+    model.mixer.weights[:] = np.random.default_rng(2).random(model.mixer.weights.shape)
+    lexicon = Lexicon(words, np.zeros(4, int), model.spelling)
+    texts = [[draw.choice((1, 1, 2, 3)) for _ in range(60)] + [0], [0], [1, 2, 1, 2, 1, 3, 0]]
+    needed = []
+    for codes in texts:
+        run, last = 0, -1
+        for i, code in enumerate(codes):
+            names = [1, 1, *lexicon.names[codes].tolist()]  # each text starts anew
+            place = next((j for j in range(i - 1, -1, -1) if names[j : j + 2] == names[i : i + 2]), -1)
+            run = run + 1 if place >= 0 and last >= 0 and place == last + 1 else 0
+            last, bits, true = place, 0.0, place >= 0
+            for number in range(lexicon.sizes[code]):
+                at = lexicon.starts[code] + number
+                key = (int(lexicon.paths[at]) + names[i + 1] * 0x27D4EB2F) * 0x9E3779B1 % 2**32 >> 32 - WORD_PLACES
+                votes = [lexicon.letters[at] / 10, lexicon.usual[at] / 10, model.after_votes[key] / 10, 0.0, 0.3]
+                if true:
+                    guess = lexicon.bits[lexicon.starts[codes[place]] + number]
+                    no, yes = model.repeats[min(run, 15) * 8 + min(number, 7)]
+                    votes[3] = math.log((yes + 0.3) / (no + 0.3)) * (1 if guess else -1)
+                gate = (votes[1] != 0) + 2 * (votes[2] != 0) + 4 * true
+                total = min(11.9, max(-11.9, sum(w * v for w, v in zip(model.mixer.weights[gate].tolist(), votes))))
+                ones, seen = model.mixer.outcomes[gate, int((total + 12) * 2 + 0.5)]
+                likely = (1 / (1 + math.exp(-total)) + ones / seen) / 2
+                bits -= math.log2(likely if lexicon.bits[at] else 1 - likely)
+                true = true and guess == lexicon.bits[at]
+            needed.append(bits)
+    text = np.repeat(np.arange(len(texts)), [len(c) for c in texts])
+    assert text_bits(np.concatenate(texts), text, lexicon, model) == pytest.approx(needed, rel=0.01)
+
+
+def test_words_are_judged_by_those_before_them(spark, scratch):
+    draw = random.Random(3)
+    pairs = [("salt", "pepper"), ("black", "white"), ("north", "south"), ("bread", "butter")]  # made up for the test
+    learn = [" ".join(w for _ in range(100) for w in draw.choice(pairs)) for _ in range(40)]
+    usual = [w for _ in range(5) for pair in pairs for w in pair]
+    rows = [(i, True, t) for i, t in enumerate(learn)] + [(100, False, " ".join(usual)), (101, False, " ".join(usual[::-1]))]
+    found = {r.doc_id: r for r in score_texts(table(spark, "doc_id long, learn boolean, text string", rows), scratch).collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score)
+    assert found[100].bits + 20 < found[101].bits
 
 
 def test_spelling_is_a_probability_and_learns_endings():
