@@ -68,17 +68,21 @@ class Mixer:
         outcomes = np.broadcast_to(np.stack([20 * likely, np.full(STEPS, 20.0)], axis=1), (gates, STEPS, 2)).copy()
         return cls(np.full((gates, inputs), 0.3, np.float32), outcomes, np.zeros((gates, inputs, inputs)))
 
-    def mix(self, votes: np.ndarray, gate: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The mixed vote for each bit, and how likely a one is."""
+    def mix(self, votes: np.ndarray, gate: np.ndarray | None = None) -> np.ndarray:
+        """The mixed vote for each bit."""
         if gate is None:
             total = self.weights[0] @ votes
         else:
             total = np.zeros(len(gate), np.float32)
             for weights, vote in zip(self.weights.T.copy(), votes):
-                total += weights[gate] * vote
-        np.clip(total, np.float32(-11.9), np.float32(11.9), out=total)
+                total += weights.take(gate) * vote
+        return np.clip(total, np.float32(-11.9), np.float32(11.9), out=total)
+
+    def cost(self, total: np.ndarray, bits: np.ndarray, gate: np.ndarray | None = None) -> np.ndarray:
+        """How many bits it takes to write each bit, by its mixed vote and past outcomes."""
         shares = (self.outcomes[:, :, 0] / self.outcomes[:, :, 1]).astype(np.float32)
-        return total, (_likely(total) + shares.take(self._cells(total, gate))) / 2
+        likely = (_likely(total) + shares.take(self._cells(total, gate))) / 2
+        return -np.log2(np.abs(np.float32(1) - bits - likely))
 
     @staticmethod
     def _cells(total: np.ndarray, gate: np.ndarray | None) -> np.ndarray:
@@ -87,15 +91,18 @@ class Mixer:
 
     def learn(self, votes: np.ndarray, total: np.ndarray, bits: np.ndarray, gate: np.ndarray | None = None) -> None:
         """Correct weights and outcomes by bits that have been judged."""
-        cells, size = self._cells(total, gate), self.outcomes[:, :, 0].size
-        self.outcomes += np.stack([np.bincount(cells, bits, size), np.bincount(cells, minlength=size)], axis=1).reshape(self.outcomes.shape)
+        size = self.outcomes[:, :, 0].size
+        seen = np.bincount(2 * self._cells(total, gate) + bits, minlength=2 * size).reshape(*self.outcomes.shape)
+        self.outcomes += np.stack([seen[:, :, 1], seen.sum(axis=2)], axis=2)
         likely = _likely(total)
-        marks = np.ones((1, len(bits)), np.float32) if gate is None else (gate.astype(np.uint8) == np.arange(len(self.weights), dtype=np.uint8)[:, None]).astype(np.float32)
+        own = np.arange(len(bits)) if gate is None else gate * len(gate) + np.arange(len(gate))
+        marks = np.zeros((len(self.weights), len(bits)), np.float32)
         if self.learnt < 50 or self.learnt % 8 == 0:  # later it changes little
-            slope = likely * (1 - likely)
-            self.curvature = 0.98 * self.curvature + np.stack([(marks * (slope * vote)) @ votes.T for vote in votes], axis=1)
+            marks.ravel()[own] = likely * (1 - likely)
+            self.curvature = 0.98 * self.curvature + np.stack([(marks * vote) @ votes.T for vote in votes], axis=1)
         self.learnt += 1
-        pull = (marks * (bits - likely)) @ votes.T
+        marks.ravel()[own] = bits - likely
+        pull = marks @ votes.T
         self.weights += np.linalg.solve(self.curvature + 20 * np.eye(len(votes)), pull[:, :, None])[:, :, 0].astype(np.float32)
 
 
@@ -167,6 +174,11 @@ def _place(hashes: np.ndarray, size: int) -> np.ndarray:
     return ((hashes * U32(0x9E3779B1)) >> U32(32 - size)).astype(np.int64)
 
 
+def _letter_pairs(text: np.ndarray) -> np.ndarray:
+    """Each letter with the one before it; the first follows the last, a line feed."""
+    return np.roll(text, 1).astype(np.int64) << 8 | text
+
+
 class Spelt:
     """The bits of some words, each followed by a line feed, and hashes of what comes before each bit in its word."""
 
@@ -175,7 +187,7 @@ class Spelt:
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         first = lengths.cumsum() - lengths
         place = np.arange(len(text)) - np.repeat(first, lengths)
-        pair = np.roll(text, 1).astype(np.int64) << 8 | text
+        pair = _letter_pairs(text)
         size = code[1].take(pair)
         self.byte = np.repeat(np.arange(len(text)), size)
         number = np.arange(len(self.byte)) - np.repeat(size.cumsum() - size, size)
@@ -226,21 +238,13 @@ def _rounded(votes: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(votes / UNIT), -127, 127).astype(np.int8)
 
 
-def _by_letters(spelt: Spelt, model: SpellingModel, alone: bool, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """What the last letters say of each bit, and how likely it makes a one; with ``alone``, as if the bit's own word hadn't been counted."""
-    votes = np.full((ORDERS + 1, len(spelt.bits)), 3, np.float32)
+def _letter_votes(spelt: Spelt, model: SpellingModel, alone: bool) -> np.ndarray:
+    """What the last letters say of each bit; with ``alone``, as if the bit's own word hadn't been counted."""
+    votes = np.full((ORDERS + 1, len(spelt.bits)), 3 * UNIT, np.float32)
     for order in range(ORDERS):
         places = spelt.places(order)
-        votes[order] = model.other_votes[order].take(2 * places + spelt.bits) if alone else model.votes[order].take(places)
-    votes *= UNIT
-    mixed, likely = model.mixer.mix(votes)
-    if learn:
-        model.mixer.learn(votes, mixed, spelt.bits)
-    return mixed, likely
-
-
-def _cost(bits: np.ndarray, likely: np.ndarray) -> np.ndarray:
-    return -np.log2(np.abs(np.float32(1) - bits - likely))
+        np.multiply(model.other_votes[order].take(2 * places + spelt.bits) if alone else model.votes[order].take(places), UNIT, out=votes[order])
+    return votes
 
 
 def spell(words: list[bytes], model: SpellingModel, learn: bool = False) -> np.ndarray:
@@ -250,25 +254,42 @@ def spell(words: list[bytes], model: SpellingModel, learn: bool = False) -> np.n
     those counted.  A word is then judged by what the others say, as an unknown one would be.
     """
     spelt = Spelt(words, model.code)
-    _, likely = _by_letters(spelt, model, learn, learn)
-    return np.bincount(spelt.word, _cost(spelt.bits, likely), len(words))
+    votes = _letter_votes(spelt, model, learn)
+    mixed = model.mixer.mix(votes)
+    needed = np.bincount(spelt.word, model.mixer.cost(mixed, spelt.bits), len(words))
+    if learn:
+        model.mixer.learn(votes, mixed, spelt.bits)
+    return needed
+
+
+#: What is kept of each bit of a word, in eight bytes that are read at once.
+BIT = np.dtype([("path", np.uint32), ("letters", np.int8), ("usual", np.int8), ("bit", np.uint8), ("unused", np.uint8)])
 
 
 class Lexicon:
     """The bits of words, each in texts of one style, and what can be said of each bit without looking beyond its word."""
 
     def __init__(self, words: list[bytes], styles: np.ndarray, model: SpellingModel, learn: bool = False):
-        parts = [self._part(words[i : i + WORDS_AT_ONCE], styles[i : i + WORDS_AT_ONCE], model, learn) for i in range(0, len(words), WORDS_AT_ONCE)]
-        self.bits, self.paths, self.letters, self.usual, self.names, self.sizes = (np.concatenate(p) for p in zip(*parts))
+        text = np.frombuffer(b"\n".join(words) + b"\n", np.uint8)
+        self.known = np.zeros(model.code[1].take(_letter_pairs(text)).sum(), BIT)  # by far the largest array, so it is filled in place
+        self.names, self.sizes, end = np.empty(len(words), U32), np.empty(len(words), np.int64), 0
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = slice(i, i + WORDS_AT_ONCE)
+            spelt = Spelt(words[part], model.code)
+            self.names[part], self.sizes[part] = spelt.names, spelt.sizes
+            self._fill(self.known[end : end + len(spelt.bits)], spelt, styles[part], model, learn)
+            end += len(spelt.bits)
+        self.paths, self.letters, self.usual, self.bits = (self.known[name] for name in ("path", "letters", "usual", "bit"))
         self.starts = self.sizes.cumsum() - self.sizes
 
     @staticmethod
-    def _part(words: list[bytes], styles: np.ndarray, model: SpellingModel, learn: bool) -> tuple[np.ndarray, ...]:
-        spelt = Spelt(words, model.code)
-        letters, _ = _by_letters(spelt, model, learn)
+    def _fill(known: np.ndarray, spelt: Spelt, styles: np.ndarray, model: SpellingModel, learn: bool) -> None:
         places = _place(spelt.paths + _style_mark(styles).take(spelt.word), WORD_PLACES)
-        usual = model.other_usual_votes.take(2 * places + spelt.bits) if learn else model.usual_votes.take(places)
-        return spelt.bits, spelt.paths, _rounded(letters), usual, spelt.names, spelt.sizes
+        known["path"], known["letters"], known["bit"] = spelt.paths, _rounded(model.mixer.mix(_letter_votes(spelt, model, learn))), spelt.bits
+        known["usual"] = model.other_usual_votes.take(2 * places + spelt.bits) if learn else model.usual_votes.take(places)
+
+    def take(self, at: np.ndarray) -> np.ndarray:
+        return self.known.view(np.uint64).take(at, mode="clip").view(BIT)
 
 
 @dataclass
@@ -301,50 +322,70 @@ def earlier(names: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return before, place, n - np.maximum.accumulate(np.where(goes_on, 0, n))
 
 
-def text_bits(codes: np.ndarray, text: np.ndarray, words: Lexicon, model: TextModel, learn: bool = False) -> np.ndarray:
-    """How many bits each word of some texts needs, given the texts' words as numbers in ``words`` and the text that each is in.
+@dataclass
+class Ballot:
+    """What the predictors say of the bits of some words, one after another."""
 
-    With ``learn``, the model learns from some thousand words at a time, after it has judged them.
-    """
+    part: slice  # of the words
+    first: np.ndarray  # bit of each word
+    bits: np.ndarray
+    votes: np.ndarray  # predictors x bits
+    gate: np.ndarray
+    places: np.ndarray  # in the table of words so far by the word before
+
+
+def _ballots(codes: np.ndarray, text: np.ndarray, words: Lexicon, model: TextModel, learn: bool) -> Iterator[Ballot]:
     before, place, run = earlier(words.names[codes], text)
-    needed = np.empty(len(codes))
     for i in range(0, len(codes), WORDS_AT_ONCE):
         part = slice(i, i + WORDS_AT_ONCE)
         own, sizes = codes[part], words.sizes[codes[part]]
         first = sizes.cumsum() - sizes
-        at = np.repeat(words.starts[own] - first, sizes) + np.arange(sizes.sum())
-        bits = words.bits.take(at)
-        votes = np.empty((INPUTS, len(at)), np.float32)
-        votes[0], votes[1], votes[4] = words.letters.take(at), words.usual.take(at), 3
-        places = _place(words.paths.take(at) + np.repeat(before[part] * U32(0x27D4EB2F), sizes), WORD_PLACES)
-        votes[2] = _votes(_pairs(model.after, places)) / UNIT if learn else model.after_votes.take(places)
+        known = words.take(np.repeat(words.starts[own] - first, sizes) + np.arange(sizes.sum()))
+        bits = known["bit"].copy()
+        votes = np.empty((INPUTS, len(bits)), np.float32)
+        places = _place(known["path"] + np.repeat(before[part] * U32(0x27D4EB2F), sizes), WORD_PLACES)
+        np.multiply(known["letters"], UNIT, out=votes[0])
+        np.multiply(known["usual"], UNIT, out=votes[1])
+        if learn:
+            votes[2] = _votes(_pairs(model.after, places))
+        else:
+            np.multiply(model.after_votes.take(places), UNIT, out=votes[2])
+        votes[3], votes[4] = 0, 3 * UNIT
         gate = (votes[1] != 0) + 2 * (votes[2] != 0).astype(np.int64)
-        votes[3] = 0
         again = np.flatnonzero(place[part] >= 0)
         if len(again):
             length = sizes[again]
             start = length.cumsum() - length
             number = np.arange(length.sum()) - np.repeat(start, length)
             here = np.repeat(first[again], length) + number
-            guess = words.bits.take(np.repeat(words.starts[codes[place[part][again]]], length) + number, mode="clip")
+            guess = words.take(np.repeat(words.starts[codes[place[part][again]]], length) + number)["bit"]
             wrong = guess != bits[here]
             mistakes = wrong.cumsum() - wrong
             true = mistakes == np.repeat(mistakes[start], length)  # so far
             state = (np.repeat(np.minimum(run[part][again], RUNS - 1), length) * TRUE_BITS + np.minimum(number, TRUE_BITS - 1))[true]
             here, guess, wrong = here[true], guess[true], wrong[true]
-            votes[3, here] = _votes(model.repeats).take(state) / UNIT * np.where(guess, 1, -1)
+            votes[3, here] = _votes(model.repeats).take(state) * np.where(guess, 1, -1)
             gate[here] += 4
             if learn:
                 model.repeats += np.stack([np.bincount(state, w, len(model.repeats)) for w in (wrong, ~wrong)], axis=1)
-        votes *= UNIT
-        mixed, likely = model.mixer.mix(votes, gate)
-        needed[part] = np.add.reduceat(_cost(bits, likely), first)
-        if learn:
-            model.mixer.learn(votes, mixed, bits, gate)
-            np.add.at(model.after.reshape(-1), 2 * places + bits, np.float32(1))
+        yield Ballot(part, first, bits, votes, gate, places)
+
+
+def text_bits(codes: np.ndarray, text: np.ndarray, words: Lexicon, model: TextModel) -> np.ndarray:
+    """How many bits each word of some texts needs, given the texts' words as numbers in ``words`` and the text that each is in."""
+    needed = np.empty(len(codes))
+    for b in _ballots(codes, text, words, model, learn=False):
+        needed[b.part] = np.add.reduceat(model.mixer.cost(model.mixer.mix(b.votes, b.gate), b.bits, b.gate), b.first)
     return needed
 
 
+def learn_texts(codes: np.ndarray, text: np.ndarray, words: Lexicon, model: TextModel) -> None:
+    """Learn from some thousand words at a time, after the model has judged them."""
+    for b in _ballots(codes, text, words, model, learn=True):
+        model.mixer.learn(b.votes, model.mixer.mix(b.votes, b.gate), b.bits, b.gate)
+        np.add.at(model.after.reshape(-1), 2 * b.places + b.bits, np.float32(1))
+
+
 def _lexicon(words: list[bytes], codes: np.ndarray, styles: np.ndarray, model: SpellingModel, learn: bool = False) -> tuple[np.ndarray, Lexicon]:
     """The words that texts of each style use, and the texts' words as numbers among them."""
     codes = styles * len(words) + codes
@@ -410,7 +451,7 @@ def fit_spelling(words: DataFrame) -> SpellingModel:
         for part, counts in _word_lists(batches):
             text = np.frombuffer(b"\n".join(part) + b"\n", np.uint8)
             times = np.repeat(counts.sum(axis=0), np.fromiter(map(len, part), np.int64, len(part)) + 1)
-            total += np.bincount(np.roll(text, 1).astype(np.int64) << 8 | text, times, 65536)
+            total += np.bincount(_letter_pairs(text), times, 65536)
         yield from _blocks(total)
 
     model = untrained()
@@ -446,6 +487,15 @@ def fit_spelling(words: DataFrame) -> SpellingModel:
     return model
 
 
+def learn_slice(texts: pa.Array, styles: np.ndarray, model: TextModel) -> int:
+    """Learn from some texts, and return how many words they have; what it takes is freed before the next ones are read."""
+    style, words, codes, lengths = _read(texts, styles)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    codes, lexicon = _lexicon(words.to_pylist(), codes, style[text], model.spelling, learn=True)
+    learn_texts(codes, text, lexicon, model)
+    return len(codes)
+
+
 def fit_texts(docs: DataFrame, styles: np.ndarray, spelling: SpellingModel) -> TextModel:
     """Learn from all texts how words follow each other, how passages repeat, and how much each predictor counts.
 
@@ -454,13 +504,8 @@ def fit_texts(docs: DataFrame, styles: np.ndarray, spelling: SpellingModel) -> T
     shared = docs.sparkSession.sparkContext.broadcast(spelling)  # of a fixed size
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, n = TextModel(shared.value), 0
-        for batch in _slices(batches):
-            style, words, codes, lengths = _read(batch.column(2), styles)
-            text = np.repeat(np.arange(len(lengths)), lengths)
-            codes, lexicon = _lexicon(words.to_pylist(), codes, style[text], shared.value, learn=True)
-            text_bits(codes, text, lexicon, own, learn=True)
-            n += len(codes)
+        own = TextModel(shared.value)
+        n = sum(learn_slice(batch.column(2), styles, own) for batch in _slices(batches))
         yield from _blocks(np.concatenate([own.after.ravel(), (own.repeats - 1).ravel(), _learnt(own.mixer, n)]))
 
     model = TextModel(spelling)

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -81,6 +82,16 @@ def test_repeated_words_cost_what_a_reader_word_by_word_finds():
     assert text_bits(np.concatenate(texts), text, lexicon, model) == pytest.approx(needed, rel=0.01)
 
 
+def test_bits_of_many_words_are_held_once():
+    words, model = [f"{i * 7919:x}".encode() for i in range(100_000)], untrained()
+    Lexicon(words[:1], np.zeros(1, int), model)  # votes are made on first use
+    tracemalloc.start()
+    lexicon = Lexicon(words, np.zeros(len(words), int), model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(lexicon.bits)
+
+
 def test_words_are_judged_by_those_before_them(spark, scratch):
     draw = random.Random(3)
     pairs = [("salt", "pepper"), ("black", "white"), ("north", "south"), ("bread", "butter")]  # made up for the test
